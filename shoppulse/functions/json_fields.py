@@ -7,7 +7,7 @@ not valid JSON); fields are then read from the binary variant with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,17 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the parsed VARIANT of ``text`` as column ``name``, parsing each row once.
+
+    The value comes out of a one-element ``explode``.  Filters and projections
+    that use it then refer to the generator's output, which the optimizer
+    cannot push below the generator; a plain alias would be inlined into every
+    predicate pushed towards the scan and re-parse the text once per use.
+    """
+    return df.select("*", F.explode(F.array(parse(text))).alias(name))
+
+
 def is_object(text: Column | str, parsed: Column) -> Column:
     """True when ``text`` is valid JSON whose top-level value is an object."""
     text = F.col(text) if isinstance(text, str) else text

@@ -54,8 +54,7 @@ def with_log_time(logs: DataFrame) -> DataFrame:
 
 def classify(logs: DataFrame) -> DataFrame:
     """Parse each body once and add ``doc`` (VARIANT) and ``kind``."""
-    doc = J.parse(F.col("body"))
-    parsed = logs.withColumn("doc", doc)
+    parsed = J.with_parsed(logs, F.col("body"), "doc")
     d = F.col("doc")
     obj = J.is_object(F.col("body"), d)
     device = F.coalesce(J.field_is_string(d, "mid"), F.lit(False)) & (J.field_text(d, "mid") != F.lit(""))
@@ -66,7 +65,7 @@ def classify(logs: DataFrame) -> DataFrame:
     return parsed.withColumn("kind", kind)
 
 
-def _typed(classified: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+def typed_logs(classified: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     d = F.col("doc")
     cols = [F.col("log_offset"), J.field_text(d, "mid").alias("mid")]
     cols += [J.field_text(d, key).alias(name) for key, name in fields]
@@ -84,7 +83,7 @@ def decode_launches(app_logs: DataFrame, dedupe: bool = True) -> DataFrame:
     if dedupe:
         logs = unique_logs(logs)
     c = classify(with_log_time(logs))
-    return _typed(c.where(F.col("kind") == LAUNCH), LAUNCH_FIELDS)
+    return typed_logs(c.where(F.col("kind") == LAUNCH), LAUNCH_FIELDS)
 
 
 def decode_events(app_logs: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -93,7 +92,7 @@ def decode_events(app_logs: DataFrame, dedupe: bool = True) -> DataFrame:
     if dedupe:
         logs = unique_logs(logs)
     c = classify(with_log_time(logs))
-    return _typed(c.where(F.col("kind") == EVENT), EVENT_FIELDS)
+    return typed_logs(c.where(F.col("kind") == EVENT), EVENT_FIELDS)
 
 
 def rejects(app_logs: DataFrame, dedupe: bool = True) -> DataFrame:

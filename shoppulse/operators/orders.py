@@ -51,17 +51,19 @@ def latest_images(images: DataFrame) -> DataFrame:
                           "commit_ts", "image").where(F.col("id").isNotNull())
     version = F.struct("entry_id", "row_no")
     won = (keyed.groupBy("id")
-                .agg(F.max_by(F.struct("entry_id", "commit_ts", "image"), version).alias("w")))
-    return won.select("id", "w.entry_id", "w.commit_ts", "w.image")
+                .agg(F.max_by(F.struct("entry_id", "row_no", "commit_ts", "image"), version).alias("w")))
+    return won.select("id", "w.entry_id", "w.row_no", "w.commit_ts", "w.image")
 
 
-def _order_fields(latest: DataFrame) -> DataFrame:
+def decode_order_images(latest: DataFrame) -> DataFrame:
+    """Decode order images (id, entry_id, row_no, commit_ts, image) into order
+    columns plus ``valid``; ``total_amount`` is null unless it is a plain decimal."""
     img = F.from_json("image", ORDER_IMAGE_SCHEMA)
-    parsed = latest.select("entry_id", "commit_ts", "image", img.alias("o"))
+    parsed = latest.select("entry_id", "row_no", "commit_ts", "image", img.alias("o"))
     amount = numbers.money(F.col("o.total_amount"))
     created = F.col("o.create_time")
     return parsed.select(
-        "entry_id", "commit_ts", "image",
+        "entry_id", "row_no", "commit_ts", "image",
         *[F.col(f"o.{k}").alias(k) for k in ORDER_KEYS if k != "total_amount"],
         amount.alias("total_amount"),
         F.col("o.total_amount").alias("total_amount_text"),
@@ -73,7 +75,7 @@ def _order_fields(latest: DataFrame) -> DataFrame:
 
 def order_versions(change_log: DataFrame) -> DataFrame:
     """Winning order images, decoded, with ``valid``, ``entry_id`` and ``commit_ts``."""
-    return _order_fields(latest_images(inserted_images(change_log, "order_info")))
+    return decode_order_images(latest_images(inserted_images(change_log, "order_info")))
 
 
 def valid_orders(change_log: DataFrame) -> DataFrame:
@@ -84,8 +86,12 @@ def valid_orders(change_log: DataFrame) -> DataFrame:
 def order_rejects(change_log: DataFrame) -> DataFrame:
     """id, reason, image for order ids whose winning image is not valid."""
     v = order_versions(change_log).where(~F.col("valid"))
-    reason = F.when(F.col("total_amount").isNull(), F.lit("bad_amount")).otherwise(F.lit("bad_time"))
-    return v.select("id", reason.alias("reason"), "image")
+    return v.select("id", reject_reason().alias("reason"), "image")
+
+
+def reject_reason():
+    """Why a decoded order image is not valid: bad_amount first, else bad_time."""
+    return F.when(F.col("total_amount").isNull(), F.lit("bad_amount")).otherwise(F.lit("bad_time"))
 
 
 def mask_contacts(orders: DataFrame) -> DataFrame:

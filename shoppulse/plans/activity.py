@@ -12,7 +12,7 @@ from shoppulse.sources import read_table
 def launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded launches.  Aggregations below collapse redelivered copies
     themselves, so the per-offset dedupe is skipped here."""
-    return intake.decode_launches(read_table(spark, data_dir, "app_logs"), dedupe=False)
+    return intake.decode_launches(read_table(spark, data_dir, "app_logs", spread=True), dedupe=False)
 
 
 def first_launches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shoppulse.sources import read_table
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded events.  The pane aggregation collapses redelivered copies
     itself, so the per-offset dedupe is skipped here."""
-    return intake.decode_events(read_table(spark, data_dir, "app_logs"), dedupe=False).select(
+    return intake.decode_events(read_table(spark, data_dir, "app_logs", spread=True), dedupe=False).select(
         "log_offset", "mid", "uid", "event_id", "item_id", "ts")
 
 

@@ -10,7 +10,7 @@ from shoppulse.sources import read_table
 
 
 def app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "app_logs")
+    return read_table(spark, data_dir, "app_logs", spread=True)
 
 
 def dedupe_log_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:

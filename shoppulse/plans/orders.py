@@ -10,7 +10,7 @@ from shoppulse.sources import read_table
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "change_log")
+    return read_table(spark, data_dir, "change_log", spread=True)
 
 
 def dedupe_change_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from shoppulse.sources import read_table
 
 
 def _valid_orders(spark, data_dir):
-    return orders.valid_orders(read_table(spark, data_dir, "change_log"))
+    return orders.valid_orders(read_table(spark, data_dir, "change_log", spread=True))
 
 
 def _first_launch_hours(spark, data_dir, days):

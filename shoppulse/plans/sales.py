@@ -17,7 +17,7 @@ def sku_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale details built from the change log and the account and product tables."""
-    changes = read_table(spark, data_dir, "change_log")
+    changes = read_table(spark, data_dir, "change_log", spread=True)
     return sales.sale_details(orders.decode_lines(changes), orders.valid_orders(changes),
                               read_table(spark, data_dir, "user_info"),
                               read_table(spark, data_dir, "sku_info"),

@@ -34,6 +34,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table of ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one input table of ``data_dir``.
+
+    ``spread=True`` is for tables whose rows are expensive to decode (JSON
+    bodies): when the scan would run in fewer tasks than the session's default
+    parallelism (a few large files or row groups), the rows are dealt
+    round-robin over that many partitions first.  A scan of many files already
+    has enough tasks and is left alone, so no shuffle is added at scale.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Repartition round-robin to the default parallelism if ``df`` has fewer partitions."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
