@@ -93,16 +93,21 @@ def account_attributes(user_info: DataFrame) -> DataFrame:
                             F.col("gender").alias("user_gender"), "user_level", "birthday")
 
 
-def sale_details(lines: DataFrame, orders: DataFrame, user_info: DataFrame,
-                 sku_info: DataFrame, category_tree: DataFrame) -> DataFrame:
-    """One wide row per line of a valid order (inner join on the order id)."""
+def join_lines_to_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines of valid orders with the order's account and day (inner join on the order id)."""
     o = orders.select(F.col("id").alias("order_id"), F.col("user_id"), F.col("create_date").alias("dt"))
     l = lines.select("line_id", "order_id", "sku_id", "order_price", "sku_num")
-    lo = l.join(o, "order_id")
+    return l.join(o, "order_id")
+
+
+def enrich(line_orders: DataFrame, user_info: DataFrame, sku_info: DataFrame,
+           category_tree: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add account and product attributes to joined lines; works on streams too
+    (stream-static left joins).  ``keep`` passes extra columns through."""
     users = account_attributes(user_info)
     products = product_attributes(sku_info, category_tree)
-    wide = (lo.join(users, lo["user_id"] == users["user_key"], "left")
-              .join(products, lo["sku_id"] == products["sku_key"], "left"))
+    wide = (line_orders.join(users, line_orders["user_id"] == users["user_key"], "left")
+                       .join(products, line_orders["sku_id"] == products["sku_key"], "left"))
     amount = (F.col("order_price") * F.col("sku_num")).try_cast("decimal(20,2)")
     return wide.select(
         "line_id", "order_id", "user_id", "sku_id", "user_gender",
@@ -111,7 +116,13 @@ def sale_details(lines: DataFrame, orders: DataFrame, user_info: DataFrame,
         "sku_category1_id", "sku_category2_id", "sku_category3_id",
         "sku_category1_name", "sku_category2_name", "sku_category3_name",
         "spu_id", "sku_num", F.lit(1).cast("long").alias("order_count"),
-        amount.alias("order_amount"), "dt")
+        amount.alias("order_amount"), "dt", *keep)
+
+
+def sale_details(lines: DataFrame, orders: DataFrame, user_info: DataFrame,
+                 sku_info: DataFrame, category_tree: DataFrame) -> DataFrame:
+    """One wide row per line of a valid order (inner join on the order id)."""
+    return enrich(join_lines_to_orders(lines, orders), user_info, sku_info, category_tree)
 
 
 def write_sale_details(details: DataFrame, path: str, mode: str = "overwrite") -> None:

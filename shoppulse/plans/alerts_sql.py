@@ -43,3 +43,7 @@ alerts AS (
 SELECT id, arg_max(mid, ts) AS mid, arg_max(uids, ts) AS uids, arg_max(item_ids, ts) AS item_ids,
        arg_max(events, ts) AS events, max(ts) AS ts
 FROM alerts GROUP BY id"""
+
+APPEND_ALERT_DOCUMENTS_SQL = "WITH " + _summary_cte("clickItem") + """
+SELECT mid, uids, item_ids, events, epoch_ms(window_end) AS ts FROM windows
+WHERE len(uids) >= 3 AND NOT clicked"""

@@ -132,3 +132,9 @@ per AS (SELECT province_id, count(*) AS orders, sum(total_amount)::DECIMAL(20,2)
         FROM orders GROUP BY province_id)
 SELECT per.province_id, p.province_name, per.orders, per.order_amount
 FROM per LEFT JOIN provinces p ON per.province_id = p.province_id::VARCHAR"""
+
+STORE_MASKED_ORDERS_SQL = "WITH " + ORDERS_CTE + """
+SELECT * EXCLUDE (entry_id, commit_ts, consignee, consignee_tel) REPLACE (id AS id),
+       CASE WHEN consignee IS NULL THEN NULL ELSE substr(consignee, 1, 1) || '**' END AS consignee,
+       regexp_replace(consignee_tel, '(\\d{3})\\d{4}(\\d{4})', '\\1****\\2', 'g') AS consignee_tel
+FROM orders"""

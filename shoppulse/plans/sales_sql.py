@@ -104,3 +104,12 @@ SALE_SEARCH_SQL = "WITH " + _hits_cte(SEARCH_KEYWORD) + _BANDS + """
 SELECT 'total' AS section, 'total' AS code, 'total' AS name, count(*) AS value FROM hits
 UNION ALL SELECT '用户性别占比', gender, label, n FROM genders
 UNION ALL SELECT '用户年龄占比', band, band, n FROM bands"""
+
+# Streamed sale details: a line pairs with its order only when the commit times
+# of the entries holding their winning images are at most 30 seconds apart.
+STREAM_SALE_DETAILS_SQL = "WITH " + DETAILS_CTE + """,
+commits AS (
+  SELECT l.line_id FROM lines l JOIN orders o ON o.id = l.order_id
+  WHERE abs(epoch_ms(l.commit_ts) - epoch_ms(o.commit_ts)) <= 30000
+)
+SELECT * FROM details WHERE line_id IN (SELECT line_id FROM commits)"""

@@ -21,6 +21,8 @@ duplicate alerts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,9 +84,7 @@ class AlertJob:
                 F.min("minute").alias("lo"), F.max("minute").alias("hi")).collect()[0]
             if minutes.lo is None:
                 return
-            span = F.sequence(F.date_from_unix_date(F.lit(int((minutes.lo - 6) * MINUTE_MS // 86_400_000))),
-                              F.date_from_unix_date(F.lit(int(minutes.hi * MINUTE_MS // 86_400_000))))
-            days = [r.d for r in self.spark.range(1).select(F.explode(span).cast("string").alias("d")).collect()]
+            days = _days_between((minutes.lo - 6) * MINUTE_MS, minutes.hi * MINUTE_MS)
             # Event minutes that windows ending in an affected minute can contain.
             needed = (affected.select("mid", F.explode(F.sequence(F.col("minute") - 5, F.col("minute"))).alias("em"))
                               .distinct())
@@ -95,7 +95,8 @@ class AlertJob:
             ids = affected.select(_alert_id(F.col("mid"), F.col("minute")).alias("id"), "mid",
                                   (F.col("minute") * F.lit(MINUTE_MS)).alias("minute_ms"))
             fresh = fresh.join(ids.select("id"), "id", "left_semi")
-            live = self._current(days).where(~F.col("deleted")).join(ids.select("id"), "id", "left_semi")
+            live = (self._current(days, before_batch=batch_id).where(~F.col("deleted"))
+                        .join(ids.select("id"), "id", "left_semi"))
             gone = (live.join(fresh.select("id"), "id", "left_anti")
                         .select("id", "mid", F.lit(None).cast(_ARR).alias("uids"), F.lit(None).cast(_ARR).alias("item_ids"),
                                 F.lit(None).cast(_ARR).alias("events"), "ts", F.lit(True).alias("deleted")))
@@ -104,9 +105,10 @@ class AlertJob:
         finally:
             affected.unpersist()
 
-    def _current(self, days: list[str] | None = None) -> DataFrame:
+    def _current(self, days: list[str] | None = None, before_batch: int | None = None) -> DataFrame:
         where = F.col("alert_date").isin(*days) if days else None
-        return self.alert_store.resolve(["id"], [BATCH_COLUMN], df=self.alert_store.read(where=where))
+        stored = self.alert_store.read(before_batch=before_batch, where=where)
+        return self.alert_store.resolve(["id"], [BATCH_COLUMN], df=stored)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None):
         return start_batches(stream, self.process, checkpoint, trigger)
@@ -122,6 +124,13 @@ class AlertJob:
         return self.rejects.read().drop(BATCH_COLUMN).dropDuplicates(["log_offset"])
 
 
+def _days_between(lo_ms: int, hi_ms: int) -> list[str]:
+    """The UTC days (yyyy-MM-dd) from the one holding ``lo_ms`` to the one holding ``hi_ms``."""
+    first = dt.date(1970, 1, 1) + dt.timedelta(days=lo_ms // 86_400_000)
+    last = dt.date(1970, 1, 1) + dt.timedelta(days=hi_ms // 86_400_000)
+    return [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
+
+
 def _day_of_ms(ms):
     return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int")).cast("string")
 

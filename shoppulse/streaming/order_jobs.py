@@ -27,13 +27,13 @@ ORDER_TABLE_SCHEMA = T.StructType(
     [T.StructField(c, _AMOUNT if c == "total_amount" else _S) for c in orders.ORDER_COLUMNS]
     + [T.StructField("entry_id", T.LongType()), T.StructField("row_no", T.IntegerType()),
        T.StructField("valid", T.BooleanType())])
-VERSION_SCHEMA = T.StructType([
-    T.StructField("id", _S), T.StructField("bucket", T.IntegerType()),
-    T.StructField("entry_id", T.LongType()), T.StructField("row_no", T.IntegerType()),
-    T.StructField("valid", T.BooleanType()), T.StructField("create_date", _S),
-    T.StructField("create_hour", _S), T.StructField("total_amount", _AMOUNT)])
-QUARANTINE_SCHEMA = T.StructType([T.StructField("id", _S), T.StructField("reason", _S),
-                                  T.StructField("image", _S), T.StructField("entry_id", T.LongType())])
+# Current versions by id bucket: masked columns, validity, the raw image of
+# quarantined versions only, and the version it replaced (for revenue deltas).
+VERSION_SCHEMA = T.StructType(
+    list(ORDER_TABLE_SCHEMA.fields)
+    + [T.StructField("bucket", T.IntegerType()), T.StructField("reason", _S), T.StructField("image", _S),
+       T.StructField("old_valid", T.BooleanType()), T.StructField("old_date", _S),
+       T.StructField("old_hour", _S), T.StructField("old_amount", _AMOUNT)])
 REVENUE_DELTA_SCHEMA = T.StructType([
     T.StructField("create_date", _S), T.StructField("create_hour", _S),
     T.StructField("orders", T.LongType()), T.StructField("order_amount", T.DecimalType(20, 2))])
@@ -47,9 +47,8 @@ class OrderJob:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table_store = BatchStore(spark, f"{self.root}/orders", ORDER_TABLE_SCHEMA, ("create_date",)).ensure()
         self.versions = BatchStore(spark, f"{self.root}/order_versions", VERSION_SCHEMA, ("bucket",)).ensure()
-        self.quarantine = BatchStore(spark, f"{self.root}/order_quarantine", QUARANTINE_SCHEMA).ensure()
+        self.table_store = BatchStore(spark, f"{self.root}/orders", ORDER_TABLE_SCHEMA, ("create_date",)).ensure()
         self.revenue = BatchStore(spark, f"{self.root}/revenue_deltas", REVENUE_DELTA_SCHEMA, ("create_date",)).ensure()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -69,22 +68,24 @@ class OrderJob:
                      .where(F.col("old_entry").isNull()
                             | (F.col("entry_id") > F.col("old_entry"))
                             | ((F.col("entry_id") == F.col("old_entry")) & (F.col("row_no") > F.col("old_row")))))
-            newer = newer.persist()
-            self.versions.write(newer, batch_id)
-            self.table_store.write(orders.mask_contacts(newer), batch_id)
-            self.quarantine.write(newer.where(~F.col("valid")).select(
-                "id", orders.reject_reason().alias("reason"), "image", "entry_id"), batch_id)
-            plus = newer.where("valid").select("create_date", "create_hour", F.lit(1).alias("n"),
-                                               F.col("total_amount").alias("amount"))
-            minus = newer.where(F.coalesce(F.col("old_valid"), F.lit(False))).select(
-                F.col("old_date").alias("create_date"), F.col("old_hour").alias("create_hour"),
-                F.lit(-1).alias("n"), (-F.col("old_amount")).alias("amount"))
-            delta = (plus.unionByName(minus).groupBy("create_date", "create_hour")
-                     .agg(F.sum("n").alias("orders"), F.sum("amount").cast("decimal(20,2)").alias("order_amount")))
-            self.revenue.write(delta, batch_id)
-            newer.unpersist()
+            # Contacts are masked before anything is stored; the raw image is
+            # kept only for quarantined versions.
+            stored_cols = orders.mask_contacts(newer).select(
+                "*", F.when(~F.col("valid"), orders.reject_reason()).alias("reason"),
+                F.when(~F.col("valid"), F.col("image")).alias("image_kept")).drop("image")
+            self.versions.write(stored_cols.withColumnRenamed("image_kept", "image"), batch_id)
         finally:
             decoded.unpersist()
+        mine = self.versions.read(where=F.col(BATCH_COLUMN) == F.lit(batch_id))
+        self.table_store.write(mine, batch_id)
+        plus = mine.where("valid").select("create_date", "create_hour", F.lit(1).alias("n"),
+                                          F.col("total_amount").alias("amount"))
+        minus = mine.where(F.coalesce(F.col("old_valid"), F.lit(False))).select(
+            F.col("old_date").alias("create_date"), F.col("old_hour").alias("create_hour"),
+            F.lit(-1).alias("n"), (-F.col("old_amount")).alias("amount"))
+        delta = (plus.unionByName(minus).groupBy("create_date", "create_hour")
+                 .agg(F.sum("n").alias("orders"), F.sum("amount").cast("decimal(20,2)").alias("order_amount")))
+        self.revenue.write(delta, batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None):
         return start_batches(stream, self.process, checkpoint, trigger)
@@ -98,10 +99,9 @@ class OrderJob:
         return current.where("valid").select(*orders.ORDER_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        """Order ids whose current version is quarantined."""
-        current = self.versions.resolve(["id"], ["entry_id", "row_no"]).where(~F.col("valid")).select("id", "entry_id")
-        q = self.quarantine.read().drop(BATCH_COLUMN)
-        return q.join(current, ["id", "entry_id"], "left_semi").select("id", "reason", "image")
+        """Quarantine: order ids whose current version is not valid, with the reason and image."""
+        current = self.versions.resolve(["id"], ["entry_id", "row_no"])
+        return current.where(~F.col("valid")).select("id", "reason", "image")
 
     def hourly_revenue(self) -> DataFrame:
         """create_date, create_hour, orders, order_amount of the current valid orders."""
