@@ -113,3 +113,10 @@ commits AS (
   WHERE abs(epoch_ms(l.commit_ts) - epoch_ms(o.commit_ts)) <= 30000
 )
 SELECT * FROM details WHERE line_id IN (SELECT line_id FROM commits)"""
+
+SALE_SEARCH_PAGE_SQL = "WITH " + _hits_cte(SEARCH_KEYWORD) + """,
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY order_id::BIGINT, line_id::BIGINT) AS row_no FROM hits
+)
+SELECT row_no, line_id, order_id, user_id, sku_id, sku_name, order_amount FROM numbered
+WHERE row_no BETWEEN 1 AND 10"""

@@ -37,7 +37,7 @@ _ARR = T.ArrayType(_S)
 EVENT_SCHEMA = T.StructType([
     T.StructField("log_offset", T.LongType()), T.StructField("mid", _S), T.StructField("uid", _S),
     T.StructField("event_id", _S), T.StructField("item_id", _S), T.StructField("ts", T.LongType()),
-    T.StructField("log_date", _S)])
+    T.StructField("log_date", _S), T.StructField("log_hour", _S)])
 EVENT_REJECT_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()), T.StructField("reason", _S),
                                     T.StructField("body", _S), T.StructField("log_date", _S)])
 ALERT_SCHEMA = T.StructType([
@@ -57,7 +57,7 @@ class AlertJob:
         self.spark = spark
         self.root = root.rstrip("/")
         self.veto_event = veto_event
-        self.events = BatchStore(spark, f"{self.root}/events", EVENT_SCHEMA, ("log_date",)).ensure()
+        self.events = BatchStore(spark, f"{self.root}/events", EVENT_SCHEMA, ("log_date", "log_hour")).ensure()
         self.rejects = BatchStore(spark, f"{self.root}/event_rejects", EVENT_REJECT_SCHEMA, ("log_date",)).ensure()
         self.alert_store = BatchStore(spark, f"{self.root}/alerts", ALERT_SCHEMA, ("alert_date",)).ensure()
 
@@ -87,8 +87,14 @@ class AlertJob:
             days = _days_between((minutes.lo - 6) * MINUTE_MS, minutes.hi * MINUTE_MS)
             # Event minutes that windows ending in an affected minute can contain.
             needed = (affected.select("mid", F.explode(F.sequence(F.col("minute") - 5, F.col("minute"))).alias("em"))
-                              .distinct())
-            stored = self.events.read(where=F.col("log_date").isin(*days))
+                              .distinct().persist())
+            # The (day, hour) folders holding those minutes: at most 24 per day touched.
+            hours = [(r.d, r.h) for r in needed.select(
+                _day_of_ms(F.col("em") * F.lit(MINUTE_MS)).alias("d"),
+                F.lpad(F.pmod(F.floor(F.col("em") / F.lit(60)), F.lit(24)).cast("string"), 2, "0").alias("h"))
+                .distinct().collect()]
+            in_hours = F.struct("log_date", "log_hour").isin(*[F.struct(F.lit(d), F.lit(h)) for d, h in hours])
+            stored = self.events.read(where=F.col("log_date").isin(*days) & in_hours)
             slice_ = (stored.withColumn("em", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
                             .join(needed, ["mid", "em"], "left_semi"))
             fresh = alerts.alerts_per_minute(alerts.alert_windows(slice_, self.veto_event))
@@ -102,6 +108,7 @@ class AlertJob:
                                 F.lit(None).cast(_ARR).alias("events"), "ts", F.lit(True).alias("deleted")))
             upserts = fresh.withColumn("deleted", F.lit(False)).unionByName(gone)
             self.alert_store.write(upserts.withColumn("alert_date", _day_of_ms(F.col("ts"))), batch_id)
+            needed.unpersist()
         finally:
             affected.unpersist()
 
