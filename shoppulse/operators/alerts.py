@@ -8,17 +8,18 @@ event (a product click) occurred.  A window alerts when it has at least three
 coupon accounts and no veto.
 
 Instead of copying every event into its 50 windows, events are first reduced
-to *panes* (one slide of one device).  The grouping key (device, pane) spreads
-even a device that sends a large share of all traffic over many tasks, and the
-aggregation is combined map-side.  Alert candidates are then found from
-fixed-width pane counts alone; only candidate windows gather their panes' sets
-back (an equi-join on (device, pane)) to check the exact distinct-account
-rule.  Both steps read the same pane shuffle, which Spark reuses.
+to *panes* (one slide of one device); the key (device, pane) spreads even a
+device that sends a large share of all traffic over many tasks, and the
+aggregation is combined map-side.  A window's contents change only where a
+pane enters or leaves it, so windows are evaluated at those breakpoints only,
+with a range frame over (device, one-hour block); each block holds a bounded
+number of panes, however busy the device.  Intervals of window starts with
+equal contents are expanded into individual windows only for the output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_MS = 300_000
@@ -59,33 +60,70 @@ def pane_summaries(events: DataFrame, veto_event: str = VETO_EVENT,
             .withColumn("n_coupon", F.size("uids")))
 
 
-def _window_starts(pane: Column, n: int) -> Column:
-    """The first panes of the n windows that contain ``pane``."""
-    return F.explode(F.sequence(pane - F.lit(n - 1), pane))
+# Windows are evaluated per device in blocks of this many panes (one hour at a
+# six-second slide).  A block holds at most its own panes plus the first
+# panes of the next block, so no window partition grows with the data.
+BLOCK_PANES = 600
 
 
-def _merge(panes_in_windows: DataFrame, n: int, slide_ms: int) -> DataFrame:
-    merged = (panes_in_windows.groupBy("mid", "k")
-              .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
-                   F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids"),
-                   F.sort_array(F.flatten(F.collect_list("evs"))).alias("evs"),
-                   (F.max("veto") > 0).alias("clicked")))
-    return merged.select(
+def window_states(panes: DataFrame, n: int, block: int = BLOCK_PANES) -> DataFrame:
+    """Intervals of window starts with identical contents, with those contents.
+
+    Window ``k`` (in panes) covers panes ``k .. k+n-1``.  Its contents change
+    only where a pane enters (``k = p-n+1``) or leaves (``k = p+1``), so they
+    are computed at those breakpoints only, with a range frame of ``n`` panes
+    over (device, block).  Each pane is also copied into the previous block
+    when a window starting there can reach it.  Returns mid, k_start, k_end
+    (exclusive), uids, item_ids, evs, veto, panes_in.
+    """
+    blk = F.floor(F.col("pane") / F.lit(block)).cast("long")
+    own = panes.withColumn("blk", blk)
+    halo = (panes.where(F.pmod(F.col("pane"), F.lit(block)) < F.lit(n - 1))
+                 .withColumn("blk", blk - 1))
+    placed = own.unionByName(halo)
+    lo, hi = F.col("blk") * F.lit(block), (F.col("blk") + 1) * F.lit(block)
+    starts = (placed.select("mid", "blk", F.explode(F.array(
+                  F.col("pane") - F.lit(n - 1), F.col("pane") + 1, lo)).alias("pos"))
+                    .where((F.col("pos") >= lo) & (F.col("pos") < hi))
+                    .distinct()
+                    .withColumn("is_start", F.lit(True)))
+    rows = placed.select("mid", "blk", F.col("pane").alias("pos"), "uids", "items", "evs", "veto",
+                         F.lit(False).alias("is_start")).unionByName(starts, allowMissingColumns=True)
+    frame = Window.partitionBy("mid", "blk").orderBy("pos").rangeBetween(0, n - 1)
+    merged = rows.select(
+        "mid", "blk", "pos", "is_start",
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("uids").over(frame)))).alias("uids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items").over(frame)))).alias("item_ids"),
+        F.sort_array(F.flatten(F.collect_list("evs").over(frame))).alias("evs"),
+        F.coalesce(F.max("veto").over(frame), F.lit(0)).alias("veto"),
+        F.count("veto").over(frame).alias("panes_in"))
+    following = Window.partitionBy("mid", "blk").orderBy("pos")
+    return (merged.where("is_start")
+                  .withColumn("k_end", F.coalesce(F.lead("pos").over(following),
+                                                  (F.col("blk") + 1) * F.lit(block)))
+                  .select("mid", F.col("pos").alias("k_start"), "k_end", "uids", "item_ids", "evs",
+                          "veto", "panes_in"))
+
+
+def _expand(states: DataFrame, n: int, slide_ms: int) -> DataFrame:
+    """One row per window start of each interval."""
+    k = F.explode(F.sequence(F.col("k_start"), F.col("k_end") - 1))
+    per = states.select("*", k.alias("k"))
+    return per.select(
         "mid",
         F.timestamp_millis(F.col("k") * F.lit(slide_ms)).alias("window_start"),
         F.timestamp_millis((F.col("k") + F.lit(n)) * F.lit(slide_ms)).alias("window_end"),
         "uids", "item_ids",
         F.transform("evs", lambda e: e["event_id"]).alias("events"),
-        "clicked")
+        (F.col("veto") > 0).alias("clicked"))
 
 
 def device_window_summary(events: DataFrame, veto_event: str = VETO_EVENT,
                           window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Every (device, window) holding an event, with its summary and ``clicked`` flag."""
     n = _panes_per_window(window_ms, slide_ms)
-    panes = pane_summaries(events, veto_event, slide_ms)
-    spread = panes.select("*", _window_starts(F.col("pane"), n).alias("k"))
-    return _merge(spread, n, slide_ms)
+    states = window_states(pane_summaries(events, veto_event, slide_ms), n)
+    return _expand(states.where(F.col("panes_in") > 0), n, slide_ms)
 
 
 def alert_windows(events: DataFrame, veto_event: str | None = VETO_EVENT,
@@ -94,22 +132,12 @@ def alert_windows(events: DataFrame, veto_event: str | None = VETO_EVENT,
     """Alerting windows: mid, window_start, window_end, uids, item_ids, events.
 
     ``veto_event=None`` (or an event that never occurs) disables the veto.
+    Only intervals that alert are expanded into their windows.
     """
     n = _panes_per_window(window_ms, slide_ms)
-    panes = pane_summaries(events, veto_event or "", slide_ms)
-    # 1. Candidates from fixed-width counts: enough coupon events with an
-    #    account (an upper bound on distinct accounts) and no veto.
-    counts = (panes.select("mid", _window_starts(F.col("pane"), n).alias("k"), "n_coupon", "veto")
-                   .groupBy("mid", "k")
-                   .agg(F.sum("n_coupon").alias("n_coupon"), F.max("veto").alias("veto"))
-                   .where((F.col("n_coupon") >= F.lit(min_accounts)) & (F.col("veto") == 0))
-                   .select("mid", "k"))
-    # 2. Each candidate gathers its n panes back and checks distinct accounts.
-    wanted = counts.select("mid", "k", F.explode(F.sequence(F.col("k"), F.col("k") + F.lit(n - 1))).alias("pane"))
-    gathered = wanted.join(panes, ["mid", "pane"])
-    merged = _merge(gathered, n, slide_ms)
-    return (merged.where(F.size("uids") >= F.lit(min_accounts))
-                  .select("mid", "window_start", "window_end", "uids", "item_ids", "events"))
+    states = window_states(pane_summaries(events, veto_event or "", slide_ms), n)
+    alerting = states.where((F.size("uids") >= F.lit(min_accounts)) & (F.col("veto") == 0))
+    return _expand(alerting, n, slide_ms).drop("clicked")
 
 
 def with_alert_ids(alerts: DataFrame) -> DataFrame:

@@ -65,11 +65,13 @@ def classify(logs: DataFrame) -> DataFrame:
     return parsed.withColumn("kind", kind)
 
 
-def typed_logs(classified: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+def typed_logs(classified: DataFrame, fields: list[tuple[str, str]], extra: tuple = ()) -> DataFrame:
+    """Typed columns of classified logs (``mid`` and ``fields`` read from ``doc``),
+    plus any ``extra`` columns or expressions."""
     d = F.col("doc")
     cols = [F.col("log_offset"), J.field_text(d, "mid").alias("mid")]
     cols += [J.field_text(d, key).alias(name) for key, name in fields]
-    cols += [F.col("ts"), F.col("log_date"), F.col("log_hour")]
+    cols += [F.col("ts"), F.col("log_date"), F.col("log_hour"), *extra]
     return classified.select(*cols)
 
 
@@ -96,11 +98,15 @@ def decode_events(app_logs: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def rejects(app_logs: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Logs that are neither a decodable launch nor event: log_offset, reason, body."""
-    logs = unique_logs(app_logs) if dedupe else app_logs
-    c = classify(logs)
-    return (c.where(F.col("kind").isin(BAD_JSON, NO_DEVICE))
-             .select("log_offset", F.col("kind").alias("reason"), "body"))
+    """Logs that are neither a decodable launch nor event: log_offset, reason, body.
+
+    Copies are identical, so logs are classified where they are read and only
+    the (few) rejects are shuffled to drop redelivered copies.
+    """
+    c = classify(app_logs)
+    out = (c.where(F.col("kind").isin(BAD_JSON, NO_DEVICE))
+            .select("log_offset", F.col("kind").alias("reason"), "body"))
+    return unique_logs(out) if dedupe else out
 
 
 def stamped_value(doc: Column, ts: Column) -> Column:
@@ -130,29 +136,32 @@ def route(app_logs: DataFrame, by_field: bool = False, dedupe: bool = True) -> D
     By default the whole text is searched for ``startup``, as the collector
     does; ``by_field=True`` uses the declared ``logType`` instead.
     """
-    logs = unique_logs(app_logs) if dedupe else app_logs
-    c = classify(logs).where(F.col("kind") != BAD_JSON)
+    c = classify(app_logs).where(F.col("kind") != BAD_JSON)
     if by_field:
         is_launch = F.coalesce(J.field_text(F.col("doc"), "logType") == F.lit("startup"), F.lit(False))
     else:
         is_launch = mentions_startup()
     topic = F.when(is_launch, F.lit("startup")).otherwise(F.lit("event"))
-    return c.select("log_offset", topic.alias("topic"))
+    out = c.select("log_offset", topic.alias("topic"))
+    # Copies are identical: dropping them after the projection shuffles only
+    # (offset, topic) pairs instead of whole bodies.
+    return unique_logs(out) if dedupe else out
 
 
 def quality_by_day(app_logs: DataFrame) -> DataFrame:
     """Daily intake quality: rows, logs, copies, bad_json, no_device, launches, events.
 
-    One shuffle on ``log_offset`` counts the copies of each log while
-    deduplicating; the per-day rollup afterwards is tiny.
+    Logs are classified where they are read; one shuffle of narrow
+    (offset, day, kind) rows then counts the copies of each log, and the
+    per-day rollup afterwards is tiny.
     """
-    per_log = (app_logs.groupBy("log_offset")
-               .agg(F.count(F.lit(1)).alias("copies_seen"),
-                    F.first("received_at").alias("received_at"),
-                    F.first("body").alias("body")))
-    c = classify(with_log_time(per_log))
+    c = classify(with_log_time(app_logs)).select("log_offset", "log_date", "kind")
+    per_log = (c.groupBy("log_offset")
+                .agg(F.count(F.lit(1)).alias("copies_seen"),
+                     F.first("log_date").alias("log_date"),
+                     F.first("kind").alias("kind")))
     k = F.col("kind")
-    return (c.groupBy("log_date")
+    return (per_log.groupBy("log_date")
              .agg(F.sum("copies_seen").alias("rows"),
                   F.count(F.lit(1)).alias("logs"),
                   F.count(F.when(k == BAD_JSON, 1)).alias("bad_json"),

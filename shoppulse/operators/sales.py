@@ -48,22 +48,28 @@ SECTION_GENDER = "用户性别占比"
 SECTION_AGE = "用户年龄占比"
 
 
-def category_paths(sku_info: DataFrame, category_tree: DataFrame) -> DataFrame:
-    """sku_id and its level 1..3 category ids and names.
+def _with_category_path(sku_info: DataFrame, category_tree: DataFrame) -> DataFrame:
+    """sku_info columns plus level 1..3 category ids and names.
 
-    A level that is not found leaves it and every level above it null.
+    A level that is not found leaves it and every level above it null.  The
+    category table is small and fixed, so Spark broadcasts it by its size.
     """
     def level(n: int) -> DataFrame:
         return category_tree.select(F.col("category_id").alias(f"category{n}_id"),
                                     F.col("category_name").alias(f"category{n}_name"),
                                     F.col("parent_id").alias(f"parent{n}"))
     c3, c2, c1 = level(3), level(2), level(1)
-    skus = sku_info.select("sku_id", F.col("category3_id").alias("want3"))
-    path = (skus.join(c3, skus["want3"] == c3["category3_id"], "left")
-                .join(c2, F.col("parent3") == c2["category2_id"], "left")
-                .join(c1, F.col("parent2") == c1["category1_id"], "left"))
-    return path.select("sku_id", "category1_id", "category1_name", "category2_id", "category2_name",
-                       "category3_id", "category3_name")
+    return (sku_info.join(c3, sku_info["category3_id"] == c3["category3_id"], "left")
+                    .drop(sku_info["category3_id"])
+                    .join(c2, F.col("parent3") == c2["category2_id"], "left")
+                    .join(c1, F.col("parent2") == c1["category1_id"], "left"))
+
+
+def category_paths(sku_info: DataFrame, category_tree: DataFrame) -> DataFrame:
+    """sku_id and its level 1..3 category ids and names."""
+    return _with_category_path(sku_info, category_tree).select(
+        "sku_id", "category1_id", "category1_name", "category2_id", "category2_name",
+        "category3_id", "category3_name")
 
 
 def whole_years(born: Column, on: Column) -> Column:
@@ -76,15 +82,14 @@ def whole_years(born: Column, on: Column) -> Column:
 
 def product_attributes(sku_info: DataFrame, category_tree: DataFrame) -> DataFrame:
     """Per product (keyed by its decimal text): name, brand, family and category path."""
-    paths = category_paths(sku_info, category_tree)
-    skus = sku_info.select("sku_id", "sku_name", "tm_id", "spu_id")
-    return (skus.join(paths, "sku_id", "left")
-                .select(F.col("sku_id").cast("string").alias("sku_key"),
-                        F.col("sku_name").alias("product_name"),
-                        F.col("tm_id").cast("string").alias("sku_tm_id"),
-                        F.col("spu_id").cast("string").alias("spu_id"),
-                        *[F.col(f"category{i}_id").cast("string").alias(f"sku_category{i}_id") for i in (1, 2, 3)],
-                        *[F.col(f"category{i}_name").alias(f"sku_category{i}_name") for i in (1, 2, 3)]))
+    skus = sku_info.select("sku_id", "sku_name", "tm_id", "spu_id", "category3_id")
+    return (_with_category_path(skus, category_tree)
+            .select(F.col("sku_id").cast("string").alias("sku_key"),
+                    F.col("sku_name").alias("product_name"),
+                    F.col("tm_id").cast("string").alias("sku_tm_id"),
+                    F.col("spu_id").cast("string").alias("spu_id"),
+                    *[F.col(f"category{i}_id").cast("string").alias(f"sku_category{i}_id") for i in (1, 2, 3)],
+                    *[F.col(f"category{i}_name").alias(f"sku_category{i}_name") for i in (1, 2, 3)]))
 
 
 def account_attributes(user_info: DataFrame) -> DataFrame:
@@ -131,7 +136,7 @@ def write_sale_details(details: DataFrame, path: str, mode: str = "overwrite") -
     Overwrite replaces only the days present in ``details`` (dynamic partition
     overwrite), so rebuilding one day leaves the others in place.
     """
-    (details.select(*SALE_DETAIL_COLUMNS).write.mode(mode)
+    (details.select(*SALE_DETAIL_COLUMNS).hint("rebalance", "dt").write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("dt").parquet(path))
 

@@ -37,7 +37,7 @@ _ARR = T.ArrayType(_S)
 EVENT_SCHEMA = T.StructType([
     T.StructField("log_offset", T.LongType()), T.StructField("mid", _S), T.StructField("uid", _S),
     T.StructField("event_id", _S), T.StructField("item_id", _S), T.StructField("ts", T.LongType()),
-    T.StructField("log_date", _S), T.StructField("log_hour", _S)])
+    T.StructField("log_date", _S)])
 EVENT_REJECT_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()), T.StructField("reason", _S),
                                     T.StructField("body", _S), T.StructField("log_date", _S)])
 ALERT_SCHEMA = T.StructType([
@@ -57,20 +57,24 @@ class AlertJob:
         self.spark = spark
         self.root = root.rstrip("/")
         self.veto_event = veto_event
-        self.events = BatchStore(spark, f"{self.root}/events", EVENT_SCHEMA, ("log_date", "log_hour")).ensure()
+        self.events = BatchStore(spark, f"{self.root}/events", EVENT_SCHEMA, ("log_date",), ("ts",)).ensure()
         self.rejects = BatchStore(spark, f"{self.root}/event_rejects", EVENT_REJECT_SCHEMA, ("log_date",)).ensure()
         self.alert_store = BatchStore(spark, f"{self.root}/alerts", ALERT_SCHEMA, ("alert_date",)).ensure()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         logs = batch.where(~intake.mentions_startup()).dropDuplicates(["log_offset"])
-        c = intake.classify(intake.with_log_time(logs)).persist()
+        # Keep only what the two outputs need (no VARIANT, bodies of rejects only).
+        c = intake.classify(intake.with_log_time(logs))
+        narrow = intake.typed_logs(
+            c, intake.EVENT_FIELDS,
+            extra=(F.col("kind"), F.when(F.col("kind") != intake.EVENT, F.col("body")).alias("body")))
+        narrow = narrow.persist()
         try:
-            self.rejects.write(c.where(F.col("kind") != intake.EVENT).select(
+            self.rejects.write(narrow.where(F.col("kind") != intake.EVENT).select(
                 "log_offset", F.col("kind").alias("reason"), "body", "log_date"), batch_id)
-            ev = intake.typed_logs(c.where(F.col("kind") == intake.EVENT), intake.EVENT_FIELDS)
-            self.events.write(ev, batch_id)
+            self.events.write(narrow.where(F.col("kind") == intake.EVENT), batch_id)
         finally:
-            c.unpersist()
+            narrow.unpersist()
         mine = self.events.read(where=F.col(BATCH_COLUMN) == F.lit(batch_id))
         n = alerts.WINDOW_MS // alerts.SLIDE_MS
         pane = F.floor(F.col("ts") / F.lit(alerts.SLIDE_MS))
@@ -88,26 +92,24 @@ class AlertJob:
             # Event minutes that windows ending in an affected minute can contain.
             needed = (affected.select("mid", F.explode(F.sequence(F.col("minute") - 5, F.col("minute"))).alias("em"))
                               .distinct().persist())
-            # The (day, hour) folders holding those minutes: at most 24 per day touched.
-            hours = [(r.d, r.h) for r in needed.select(
-                _day_of_ms(F.col("em") * F.lit(MINUTE_MS)).alias("d"),
-                F.lpad(F.pmod(F.floor(F.col("em") / F.lit(60)), F.lit(24)).cast("string"), 2, "0").alias("h"))
-                .distinct().collect()]
-            in_hours = F.struct("log_date", "log_hour").isin(*[F.struct(F.lit(d), F.lit(h)) for d, h in hours])
-            stored = self.events.read(where=F.col("log_date").isin(*days) & in_hours)
+            # Day folders are pruned by name and, as files are sorted by ts,
+            # row groups outside the affected span are skipped by their statistics.
+            span = (F.col("ts") >= F.lit((minutes.lo - 5) * MINUTE_MS)) & (F.col("ts") < F.lit((minutes.hi + 1) * MINUTE_MS))
+            stored = self.events.read(where=F.col("log_date").isin(*days) & span)
             slice_ = (stored.withColumn("em", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
                             .join(needed, ["mid", "em"], "left_semi"))
             fresh = alerts.alerts_per_minute(alerts.alert_windows(slice_, self.veto_event))
-            ids = affected.select(_alert_id(F.col("mid"), F.col("minute")).alias("id"), "mid",
-                                  (F.col("minute") * F.lit(MINUTE_MS)).alias("minute_ms"))
-            fresh = fresh.join(ids.select("id"), "id", "left_semi")
+            ids = affected.select(_alert_id(F.col("mid"), F.col("minute")).alias("id"))
+            # Used twice below (upserts and the tombstone check): computed once.
+            fresh = fresh.join(ids, "id", "left_semi").persist()
             live = (self._current(days, before_batch=batch_id).where(~F.col("deleted"))
-                        .join(ids.select("id"), "id", "left_semi"))
+                        .join(ids, "id", "left_semi"))
             gone = (live.join(fresh.select("id"), "id", "left_anti")
                         .select("id", "mid", F.lit(None).cast(_ARR).alias("uids"), F.lit(None).cast(_ARR).alias("item_ids"),
                                 F.lit(None).cast(_ARR).alias("events"), "ts", F.lit(True).alias("deleted")))
             upserts = fresh.withColumn("deleted", F.lit(False)).unionByName(gone)
             self.alert_store.write(upserts.withColumn("alert_date", _day_of_ms(F.col("ts"))), batch_id)
+            fresh.unpersist()
             needed.unpersist()
         finally:
             affected.unpersist()

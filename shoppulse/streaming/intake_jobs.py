@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from shoppulse.operators import changes, intake
 from shoppulse.streaming.runner import BACKFILL_TRIGGER, run_to_end, start_batches
-from shoppulse.streaming.store import BATCH_COLUMN, BatchStore
+from shoppulse.streaming.store import BATCH_COLUMN, BatchStore, by_folder
 
 _S = T.StringType()
 STAMPED_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()), T.StructField("topic", _S),
@@ -46,7 +46,7 @@ def archive_by_day(lines: DataFrame, path: str, batch_id: int | None = None) ->
     out = lines.select(F.col("line").alias("value"), "log_date")
     if batch_id is not None:
         out = out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_folder(out, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts).text(path))
 
 

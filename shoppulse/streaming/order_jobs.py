@@ -1,8 +1,9 @@
 """Order job: inserted order images to a masked order table and live revenue.
 
 Per micro-batch, the winning image of each order id is compared with the
-stored current version of that id.  Versions are kept in a store partitioned
-by a hash bucket of the id, so a batch reads only the buckets of its own ids.
+stored current version of that id (a semi-join of the version store with the
+batch's ids; version files are sorted by id, so Parquet statistics skip most
+row groups).
 A newer image becomes the current version; its masked row is written to the
 order table (partitioned by ``create_date``), an invalid one to the
 quarantine, and revenue deltas retract the old version and add the new one,
@@ -19,7 +20,6 @@ from shoppulse.operators import orders
 from shoppulse.streaming.runner import BACKFILL_TRIGGER, run_to_end, start_batches
 from shoppulse.streaming.store import BATCH_COLUMN, BatchStore
 
-ID_BUCKETS = 64
 _S = T.StringType()
 _AMOUNT = T.DecimalType(16, 2)
 
@@ -27,11 +27,11 @@ ORDER_TABLE_SCHEMA = T.StructType(
     [T.StructField(c, _AMOUNT if c == "total_amount" else _S) for c in orders.ORDER_COLUMNS]
     + [T.StructField("entry_id", T.LongType()), T.StructField("row_no", T.IntegerType()),
        T.StructField("valid", T.BooleanType())])
-# Current versions by id bucket: masked columns, validity, the raw image of
+# Order versions: masked columns, validity, the raw image of
 # quarantined versions only, and the version it replaced (for revenue deltas).
 VERSION_SCHEMA = T.StructType(
     list(ORDER_TABLE_SCHEMA.fields)
-    + [T.StructField("bucket", T.IntegerType()), T.StructField("reason", _S), T.StructField("image", _S),
+    + [T.StructField("reason", _S), T.StructField("image", _S),
        T.StructField("old_valid", T.BooleanType()), T.StructField("old_date", _S),
        T.StructField("old_hour", _S), T.StructField("old_amount", _AMOUNT)])
 REVENUE_DELTA_SCHEMA = T.StructType([
@@ -39,28 +39,20 @@ REVENUE_DELTA_SCHEMA = T.StructType([
     T.StructField("orders", T.LongType()), T.StructField("order_amount", T.DecimalType(20, 2))])
 
 
-def id_bucket(col: str = "id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(ID_BUCKETS)).cast("int")
-
-
 class OrderJob:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.versions = BatchStore(spark, f"{self.root}/order_versions", VERSION_SCHEMA, ("bucket",)).ensure()
+        self.versions = BatchStore(spark, f"{self.root}/order_versions", VERSION_SCHEMA, (), ("id",)).ensure()
         self.table_store = BatchStore(spark, f"{self.root}/orders", ORDER_TABLE_SCHEMA, ("create_date",)).ensure()
         self.revenue = BatchStore(spark, f"{self.root}/revenue_deltas", REVENUE_DELTA_SCHEMA, ("create_date",)).ensure()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         won = orders.latest_images(orders.inserted_images(batch, "order_info"))
-        decoded = orders.decode_order_images(won).withColumn("bucket", id_bucket()).persist()
+        decoded = orders.decode_order_images(won).persist()
         try:
-            buckets = [r.bucket for r in decoded.select("bucket").distinct().collect()]
-            if not buckets:
-                return
-            stored = self.versions.resolve(
-                ["id"], ["entry_id", "row_no"],
-                df=self.versions.read(before_batch=batch_id, where=F.col("bucket").isin(*buckets)))
+            earlier = self.versions.read(before_batch=batch_id).join(decoded.select("id"), "id", "left_semi")
+            stored = self.versions.resolve(["id"], ["entry_id", "row_no"], df=earlier)
             old = stored.select("id", F.col("entry_id").alias("old_entry"), F.col("row_no").alias("old_row"),
                                 F.col("valid").alias("old_valid"), F.col("create_date").alias("old_date"),
                                 F.col("create_hour").alias("old_hour"), F.col("total_amount").alias("old_amount"))

@@ -11,6 +11,7 @@ resolved view to a new path.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,15 +19,28 @@ from pyspark.sql import types as T
 BATCH_COLUMN = "batch_id"
 
 
+def by_folder(df: DataFrame, partition_by: tuple[str, ...] | list[str]) -> DataFrame:
+    """Send the rows of each output folder to one task before a partitioned write.
+
+    Without it every task writes a small file into every folder it has rows
+    for.  The ``rebalance`` hint hash-partitions on the folder columns and lets
+    AQE split an oversized folder over several tasks and merge small ones.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 class BatchStore:
     """A Parquet table written one micro-batch at a time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: tuple[str, ...] = ()):
+                 partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        # Rows are sorted by these columns inside each file, so that range
+        # filters on them skip Parquet row groups by their min/max statistics.
+        self.sort_by = tuple(sort_by)
         names = {f.name for f in schema.fields}
         missing = [c for c in self.partition_by if c not in names]
         if missing:
@@ -34,16 +48,17 @@ class BatchStore:
         self._full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
 
     def ensure(self) -> "BatchStore":
-        """Create the folder so that reads work before the first batch lands."""
-        empty = self.spark.createDataFrame([], self._full)
-        empty.write.mode("append").partitionBy(*self.partition_by, BATCH_COLUMN).parquet(self.path)
+        """Kept for call sites that declare a store up front; reads of a store
+        that has no batch yet return no rows, so nothing is written here."""
         return self
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write ``df`` as the output of ``batch_id``, replacing a previous attempt."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        (df.select(*cols, F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
-           .write.mode("overwrite")
+        out = by_folder(df.select(*cols, F.lit(batch_id).cast("long").alias(BATCH_COLUMN)), self.partition_by)
+        if self.sort_by:
+            out = out.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        (out.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*self.partition_by, BATCH_COLUMN)
            .parquet(self.path))
@@ -53,7 +68,12 @@ class BatchStore:
 
         Filters on partition columns and ``batch_id`` prune folders.
         """
-        df = self.spark.read.schema(self._full).parquet(self.path)
+        try:
+            df = self.spark.read.schema(self._full).parquet(self.path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            df = self.spark.createDataFrame([], self._full)
         if before_batch is not None:
             df = df.where(F.col(BATCH_COLUMN) < F.lit(before_batch))
         if where is not None:
