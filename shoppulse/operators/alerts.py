@@ -161,3 +161,20 @@ def alerts_per_minute(alerts: DataFrame) -> DataFrame:
 def alert_documents(alerts: DataFrame) -> DataFrame:
     """One document per alerting window, without an id: mid, uids, item_ids, events, ts."""
     return with_alert_ids(alerts).select("mid", "uids", "item_ids", "events", "ts")
+
+
+def alert_devices_by_day(alerts: DataFrame) -> DataFrame:
+    """Per UTC day of the window end: devices with an alerting window, the
+    windows, and the distinct accounts that claimed coupons in them.
+
+    Accounts are counted from (day, account) pairs reduced map-side, so a
+    farm device with many accounts does not gather into one task.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_millis("window_end") / F.lit(86_400_000)).cast("int")).cast("string")
+    dated = alerts.withColumn("alert_date", day)
+    per_day = dated.groupBy("alert_date").agg(F.count_distinct("mid").alias("devices"),
+                                              F.count(F.lit(1)).alias("windows"))
+    accounts = (dated.select("alert_date", F.explode("uids").alias("uid"))
+                     .groupBy("alert_date").agg(F.count_distinct("uid").alias("accounts")))
+    return per_day.join(accounts, "alert_date", "left").select(
+        "alert_date", "devices", "windows", F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts"))

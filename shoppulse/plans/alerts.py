@@ -33,3 +33,8 @@ def coupon_alert_windows_literal(spark: SparkSession, data_dir: str) -> DataFram
 def alerts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts collapsed to one per device and minute of the window end, latest window winning."""
     return alerts.alerts_per_minute(alerts.alert_windows(events(spark, data_dir)))
+
+
+def alert_devices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: devices with a coupon-abuse window, the windows, and the accounts involved."""
+    return alerts.alert_devices_by_day(alerts.alert_windows(events(spark, data_dir)))

@@ -47,3 +47,12 @@ FROM alerts GROUP BY id"""
 APPEND_ALERT_DOCUMENTS_SQL = "WITH " + _summary_cte("clickItem") + """
 SELECT mid, uids, item_ids, events, epoch_ms(window_end) AS ts FROM windows
 WHERE len(uids) >= 3 AND NOT clicked"""
+
+ALERT_DEVICES_BY_DAY_SQL = "WITH " + _summary_cte("clickItem") + """,
+alerting AS (
+  SELECT mid, uids, strftime(window_end AT TIME ZONE 'UTC', '%Y-%m-%d') AS alert_date FROM windows
+  WHERE len(uids) >= 3 AND NOT clicked
+)
+SELECT a.alert_date, count(DISTINCT mid) AS devices, count(*) AS windows,
+       (SELECT count(DISTINCT u) FROM (SELECT unnest(b.uids) AS u FROM alerting b WHERE b.alert_date = a.alert_date)) AS accounts
+FROM alerting a GROUP BY a.alert_date"""

@@ -14,6 +14,7 @@ CASES = [
     (alerts.coupon_alert_windows_literal, alerts_sql.COUPON_ALERT_WINDOWS_LITERAL_SQL),
     (alerts.alerts_per_minute, alerts_sql.ALERTS_PER_MINUTE_SQL),
     (alerts.device_window_summary, alerts_sql.DEVICE_WINDOW_SUMMARY_SQL),
+    (alerts.alert_devices_by_day, alerts_sql.ALERT_DEVICES_BY_DAY_SQL),
 ]
 
 

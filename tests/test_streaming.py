@@ -31,15 +31,19 @@ def same(a, b, json_columns=()):
     assert ra == rb, (list((ra - rb).items())[:3], list((rb - ra).items())[:3])
 
 
-def test_first_launch_job_equals_batch(spark, sf001):
-    same(jobs.store_first_launches(spark, sf001), activity.first_launches(spark, sf001))
-    same(jobs.stream_dau_hourly(spark, sf001), activity.hourly_dau_all_days(spark, sf001))
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_first_launch_job_equals_batch(spark, request, data):
+    d = request.getfixturevalue(data)
+    same(jobs.store_first_launches(spark, d), activity.first_launches(spark, d))
+    same(jobs.stream_dau_hourly(spark, d), activity.hourly_dau_all_days(spark, d))
 
 
-def test_order_jobs_equal_batch(spark, sf001):
-    assert_same(jobs.store_masked_orders(spark, sf001), duck(sf001), orders_sql.STORE_MASKED_ORDERS_SQL)
-    same(jobs.stream_revenue_hourly(spark, sf001), orders.revenue_hourly_all_days(spark, sf001))
-    same(jobs.route_order_changes(spark, sf001), orders.route_order_changes(spark, sf001), ("value",))
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_order_jobs_equal_batch(spark, request, data):
+    d = request.getfixturevalue(data)
+    assert_same(jobs.store_masked_orders(spark, d), duck(d), orders_sql.STORE_MASKED_ORDERS_SQL)
+    same(jobs.stream_revenue_hourly(spark, d), orders.revenue_hourly_all_days(spark, d))
+    same(jobs.route_order_changes(spark, d), orders.route_order_changes(spark, d), ("value",))
 
 
 def test_collector_and_archive(spark, sf001):
@@ -50,15 +54,19 @@ def test_collector_and_archive(spark, sf001):
     same(archived, stamped.select("log_offset", "log_date", F.col("value").alias("line")), ("line",))
 
 
-def test_alert_job_equals_batch(spark, sf001):
-    same(jobs.store_coupon_alerts(spark, sf001), alerts.alerts_per_minute(spark, sf001))
-    docs = jobs.append_alert_documents(spark, sf001)
-    assert docs.count() == alerts.coupon_alert_windows(spark, sf001).count()
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_alert_job_equals_batch(spark, request, data):
+    d = request.getfixturevalue(data)
+    same(jobs.store_coupon_alerts(spark, d), alerts.alerts_per_minute(spark, d))
+    docs = jobs.append_alert_documents(spark, d)
+    assert docs.count() == alerts.coupon_alert_windows(spark, d).count()
 
 
-def test_sale_detail_stream(spark, sf001):
-    assert_same(jobs.stream_sale_details(spark, sf001), duck(sf001), sales_sql.STREAM_SALE_DETAILS_SQL)
-    assert_same(jobs.build_sale_details(spark, sf001), duck(sf001), sales_sql.SALE_DETAILS_SQL)
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_sale_detail_stream(spark, request, data):
+    d = request.getfixturevalue(data)
+    assert_same(jobs.stream_sale_details(spark, d), duck(d), sales_sql.STREAM_SALE_DETAILS_SQL)
+    assert_same(jobs.build_sale_details(spark, d), duck(d), sales_sql.SALE_DETAILS_SQL)
 
 
 def _split(src: str, name: str, key: str, parts: int) -> tuple[str, list[str]]:
