@@ -33,6 +33,12 @@ def day_start_ms(day: Column) -> Column:
     return F.unix_date(F.to_date(day)).cast("long") * F.lit(MS_PER_DAY)
 
 
+def report_day(day: str | None = None) -> str:
+    """The report day: ``day`` as given, or today's UTC date as the live dashboard uses."""
+    import datetime as _dt
+    return day or _dt.datetime.now(_dt.timezone.utc).date().isoformat()
+
+
 def previous_day(day: str) -> str:
     """The calendar day before ``day`` (``yyyy-MM-dd``)."""
     import datetime as _dt

@@ -140,6 +140,12 @@ def alert_windows(events: DataFrame, veto_event: str | None = VETO_EVENT,
     return _expand(alerting, n, slide_ms).drop("clicked")
 
 
+def flag_abuse(summary: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Alerting rows of a window summary: enough coupon accounts and no veto."""
+    return (summary.where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))
+                   .select("mid", "window_start", "window_end", "uids", "item_ids", "events"))
+
+
 def with_alert_ids(alerts: DataFrame) -> DataFrame:
     """Add ``ts`` (window end, epoch ms) and ``id`` = ``mid:minute of the window end``."""
     ts = F.unix_millis("window_end")

@@ -37,16 +37,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir`` (it must name storage every
     executor can reach).  Only where the session leaves it unset, as in local
-    tests, a fresh folder under the system temp directory is set once.
+    tests, a fresh folder under the system temp directory is set once.  The
+    SparkContext's checkpoint folder (used by ``DataFrame.checkpoint``) is
+    pointed at the same place when it is unset.
     """
+    sc = spark.sparkContext
     root = (spark.conf.get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getCheckpointDir())
+            or sc.getConf().get("spark.checkpoint.dir", None)
+            or sc.getCheckpointDir())
     if not root:
         import tempfile
-        root = tempfile.mkdtemp(prefix="shoppulse-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoppulse-ckpt-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -105,6 +105,12 @@ class FirstLaunchJob:
         resolved = self.firsts.resolve(["mid", "log_date"], ["log_offset"], latest=False)
         return resolved.select(*FIRST_LAUNCH_COLUMNS)
 
+    def table_on(self, day: str) -> DataFrame:
+        """First launches of one day; only that day's folder is read."""
+        one_day = self.firsts.read(where=F.col("log_date") == F.lit(day))
+        return self.firsts.resolve(["mid", "log_date"], ["log_offset"], latest=False, df=one_day).select(
+            *FIRST_LAUNCH_COLUMNS)
+
     def launch_rejects(self) -> DataFrame:
         return self.rejects.resolve(["log_offset"], ["batch_id"], latest=False).select("log_offset", "reason", "body")
 

@@ -90,6 +90,18 @@ class OrderJob:
         current = self.table_store.resolve(["id"], ["entry_id", "row_no"])
         return current.where("valid").select(*orders.ORDER_COLUMNS)
 
+    def table_on(self, day: str) -> DataFrame:
+        """Stored orders created on one day; only that day's folder is read.
+
+        An order is kept when its current version (over all folders) lies in
+        this day, so an order whose latest image moved to another day is not
+        counted twice.
+        """
+        current = self.versions.resolve(["id"], ["entry_id", "row_no"]).select("id", "entry_id", "row_no")
+        one_day = self.table_store.read(where=F.col("create_date") == F.lit(day))
+        return (one_day.where("valid").join(current, ["id", "entry_id", "row_no"], "left_semi")
+                .select(*orders.ORDER_COLUMNS))
+
     def rejects(self) -> DataFrame:
         """Quarantine: order ids whose current version is not valid, with the reason and image."""
         current = self.versions.resolve(["id"], ["entry_id", "row_no"])

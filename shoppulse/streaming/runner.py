@@ -30,3 +30,9 @@ def run_to_end(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
+
+
+def preview(stream: DataFrame, rows: int = 1000, trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch of ``stream`` (up to ``rows`` rows) to the console, for watching a job."""
+    return (stream.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+            .outputMode("append").trigger(**(trigger or LIVE_TRIGGER)).start())

@@ -10,8 +10,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from shoppulse.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"].rstrip("/")
@@ -19,6 +17,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from shoppulse.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="shoppulse-test-")
     session = build_session("local[8]", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",

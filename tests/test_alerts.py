@@ -65,3 +65,11 @@ def test_summary_orders_events_and_collapses_copies(spark):
     first = s[-1]
     assert first.events == ["addCart", "coupon", "coupon"]
     assert first.uids == ["u1"] and first.item_ids == ["7"] and first.clicked is False
+
+
+def test_flag_abuse_equals_alert_windows(spark, sf001):
+    ev = alerts.events(spark, sf001)
+    flagged = A.flag_abuse(A.device_window_summary(ev))
+    want = A.alert_windows(ev)
+    assert flagged.count() > 0
+    assert flagged.exceptAll(want).count() == 0 and want.exceptAll(flagged).count() == 0

@@ -127,3 +127,15 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     job.process(second, 1)
     assert spark_rows(job.table()) == before
     same(job.table(), activity.first_launches(spark, sf001))
+
+
+def test_day_reads_of_stored_tables(spark, sf001):
+    from shoppulse.plans.params import REPORT_DAY
+    job = FirstLaunchJob(spark, fresh_job_dir(spark, "day-read"))
+    job.run_available(app_log_stream(spark, sf001))
+    want = activity.first_launches(spark, sf001).where(F.col("log_date") == REPORT_DAY)
+    same(job.table_on(REPORT_DAY), want)
+    orders_job = OrderJob(spark, fresh_job_dir(spark, "day-read-orders"))
+    orders_job.run_available(change_log_stream(spark, sf001))
+    got = orders_job.table_on(REPORT_DAY)
+    assert got.count() == orders_job.table().where(F.col("create_date") == REPORT_DAY).count() > 0
