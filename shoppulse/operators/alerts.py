@@ -76,6 +76,8 @@ def window_states(panes: DataFrame, n: int, block: int = BLOCK_PANES) -> DataFra
     when a window starting there can reach it.  Returns mid, k_start, k_end
     (exclusive), uids, item_ids, evs, veto, panes_in.
     """
+    # A window must fit in its own block plus the next one's first panes.
+    block = max(block, n)
     blk = F.floor(F.col("pane") / F.lit(block)).cast("long")
     own = panes.withColumn("blk", blk)
     halo = (panes.where(F.pmod(F.col("pane"), F.lit(block)) < F.lit(n - 1))
@@ -119,23 +121,25 @@ def _expand(states: DataFrame, n: int, slide_ms: int) -> DataFrame:
 
 
 def device_window_summary(events: DataFrame, veto_event: str = VETO_EVENT,
-                          window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+                          window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
+                          block: int = BLOCK_PANES) -> DataFrame:
     """Every (device, window) holding an event, with its summary and ``clicked`` flag."""
     n = _panes_per_window(window_ms, slide_ms)
-    states = window_states(pane_summaries(events, veto_event, slide_ms), n)
+    states = window_states(pane_summaries(events, veto_event, slide_ms), n, block)
     return _expand(states.where(F.col("panes_in") > 0), n, slide_ms)
 
 
 def alert_windows(events: DataFrame, veto_event: str | None = VETO_EVENT,
                   min_accounts: int = MIN_ACCOUNTS,
-                  window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+                  window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
+                  block: int = BLOCK_PANES) -> DataFrame:
     """Alerting windows: mid, window_start, window_end, uids, item_ids, events.
 
     ``veto_event=None`` (or an event that never occurs) disables the veto.
     Only intervals that alert are expanded into their windows.
     """
     n = _panes_per_window(window_ms, slide_ms)
-    states = window_states(pane_summaries(events, veto_event or "", slide_ms), n)
+    states = window_states(pane_summaries(events, veto_event or "", slide_ms), n, block)
     alerting = states.where((F.size("uids") >= F.lit(min_accounts)) & (F.col("veto") == 0))
     return _expand(alerting, n, slide_ms).drop("clicked")
 
