@@ -42,7 +42,8 @@ class FirstLaunchJob:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.firsts = BatchStore(spark, f"{self.root}/first_launches", FIRST_LAUNCH_SCHEMA, ("log_date",)).ensure()
+        self.firsts = BatchStore(spark, f"{self.root}/first_launches", FIRST_LAUNCH_SCHEMA, ("log_date",),
+                                 ("mid",)).ensure()
         self.rejects = BatchStore(spark, f"{self.root}/launch_rejects", REJECT_SCHEMA, ("log_date",)).ensure()
         self.deltas = BatchStore(spark, f"{self.root}/hourly_deltas", HOURLY_DELTA_SCHEMA, ("log_date",)).ensure()
         self.updates = BatchStore(spark, f"{self.root}/hourly_updates", HOURLY_COUNT_SCHEMA, ("log_date",)).ensure()
@@ -62,9 +63,12 @@ class FirstLaunchJob:
             # Days touched by this batch: a handful, so the list is small.
             days = [r.log_date for r in firsts.select("log_date").distinct().collect()]
             if days:
-                stored = self.firsts.resolve(
-                    ["mid", "log_date"], ["log_offset"], latest=False,
-                    df=self.firsts.read(before_batch=batch_id, where=F.col("log_date").isin(*days)))
+                # Only stored rows of this batch's (device, day) keys are
+                # resolved: the semi-join runs before any shuffle of the store.
+                keys = firsts.select("mid", "log_date")
+                earlier = (self.firsts.read(before_batch=batch_id, where=F.col("log_date").isin(*days))
+                           .join(keys, ["mid", "log_date"], "left_semi"))
+                stored = self.firsts.resolve(["mid", "log_date"], ["log_offset"], latest=False, df=earlier)
                 stored = stored.select("mid", "log_date", F.col("log_offset").alias("stored_offset"),
                                        F.col("log_hour").alias("stored_hour"))
                 winners = (firsts.join(stored, ["mid", "log_date"], "left")

@@ -102,8 +102,7 @@ class AlertJob:
             ids = affected.select(_alert_id(F.col("mid"), F.col("minute")).alias("id"))
             # Used twice below (upserts and the tombstone check): computed once.
             fresh = fresh.join(ids, "id", "left_semi").persist()
-            live = (self._current(days, before_batch=batch_id).where(~F.col("deleted"))
-                        .join(ids, "id", "left_semi"))
+            live = self._current(days, before_batch=batch_id, ids=ids).where(~F.col("deleted"))
             gone = (live.join(fresh.select("id"), "id", "left_anti")
                         .select("id", "mid", F.lit(None).cast(_ARR).alias("uids"), F.lit(None).cast(_ARR).alias("item_ids"),
                                 F.lit(None).cast(_ARR).alias("events"), "ts", F.lit(True).alias("deleted")))
@@ -114,9 +113,14 @@ class AlertJob:
         finally:
             affected.unpersist()
 
-    def _current(self, days: list[str] | None = None, before_batch: int | None = None) -> DataFrame:
+    def _current(self, days: list[str] | None = None, before_batch: int | None = None,
+                 ids: DataFrame | None = None) -> DataFrame:
+        """Latest stored version per alert id, optionally of the given ids only
+        (semi-joined before the versions are resolved)."""
         where = F.col("alert_date").isin(*days) if days else None
         stored = self.alert_store.read(before_batch=before_batch, where=where)
+        if ids is not None:
+            stored = stored.join(ids, "id", "left_semi")
         return self.alert_store.resolve(["id"], [BATCH_COLUMN], df=stored)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None):
