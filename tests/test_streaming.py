@@ -139,3 +139,35 @@ def test_day_reads_of_stored_tables(spark, sf001):
     orders_job.run_available(change_log_stream(spark, sf001))
     got = orders_job.table_on(REPORT_DAY)
     assert got.count() == orders_job.table().where(F.col("create_date") == REPORT_DAY).count() > 0
+
+
+def _logs(spark, rows):
+    """app_logs rows for invented devices and accounts: (offset, seconds after a base time, body fields)."""
+    import datetime as dt
+    base = dt.datetime(2026, 5, 18, 10, 0, tzinfo=dt.timezone.utc)
+    data = [(off, "ingest-01", base + dt.timedelta(seconds=s), json.dumps({"logType": "event", **body}))
+            for off, s, body in rows]
+    return spark.createDataFrame(data, "log_offset long, collector string, received_at timestamp, body string")
+
+
+def test_alert_withdrawn_by_later_click_and_late_events_count(spark):
+    job = AlertJob(spark, fresh_job_dir(spark, "withdraw"))
+    coupons = [(i, i, {"mid": "dev-a", "uid": f"u{i}", "eventId": "coupon", "itemId": 5}) for i in (1, 2, 3)]
+    job.process(_logs(spark, coupons), 0)
+    assert job.table().count() == 6
+    # A click that arrives later, inside every one of those windows, withdraws them all.
+    job.process(_logs(spark, [(10, 4, {"mid": "dev-a", "uid": "u9", "eventId": "clickItem", "itemId": 5})]), 1)
+    assert job.table().count() == 0
+    # Late coupon claims on another device still make alerts when they arrive.
+    late = [(20 + i, 100 + i, {"mid": "dev-b", "uid": f"v{i}", "eventId": "coupon", "itemId": 7}) for i in (1, 2, 3)]
+    job.process(_logs(spark, late), 2)
+    assert {r.mid for r in job.table().collect()} == {"dev-b"}
+
+
+def test_hourly_updates_end_at_the_counts(spark, sf001):
+    folder, files = _split(sf001, "app_logs", "log_offset", 3)
+    _release(folder, files)
+    job = FirstLaunchJob(spark, fresh_job_dir(spark, "updates"))
+    job.run_available(app_log_stream(spark, folder, max_files_per_trigger=1))
+    latest = job.updates.resolve(["log_date", "log_hour"], ["batch_id"]).select("log_date", "log_hour", "dau")
+    same(latest.where("dau > 0"), job.hourly_counts())
