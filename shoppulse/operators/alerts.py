@@ -39,7 +39,7 @@ def _panes_per_window(window_ms: int, slide_ms: int) -> int:
 
 def pane_summaries(events: DataFrame, veto_event: str = VETO_EVENT,
                    slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Per (mid, pane): coupon account and item sets, ordered event entries, counts.
+    """Per (mid, pane): coupon account and item sets, event entries and a veto flag.
 
     ``evs`` is a set of (ts, log_offset, event_id), so redelivered copies of a
     log collapse here without a separate dedupe shuffle.
@@ -54,10 +54,7 @@ def pane_summaries(events: DataFrame, veto_event: str = VETO_EVENT,
             .agg(F.collect_set(F.when(is_coupon & has_account, F.col("uid"))).alias("uids"),
                  F.collect_set(F.when(is_coupon, F.col("item_id"))).alias("items"),
                  F.collect_set(F.when(eid.isNotNull(), F.struct("ts", "log_offset", "event_id"))).alias("evs"),
-                 F.max(is_veto.cast("int")).alias("veto"))
-            # Distinct accounts of the pane; summed over a window's panes this
-            # bounds the window's distinct accounts from above.
-            .withColumn("n_coupon", F.size("uids")))
+                 F.max(is_veto.cast("int")).alias("veto")))
 
 
 # Windows are evaluated per device in blocks of this many panes (one hour at a

@@ -66,22 +66,24 @@ class CollectorJob:
         self.archive_path = f"{self.root}/archive"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        c = intake.classify(intake.with_log_time(batch.dropDuplicates(["log_offset"]))).persist()
+        c = intake.classify(intake.with_log_time(batch.dropDuplicates(["log_offset"])))
+        bad = F.col("kind") == intake.BAD_JSON
+        # The cached frame holds the stamped text, or the raw body of a quarantined log.
+        narrow = c.select(
+            "log_offset", "log_date", bad.alias("bad"),
+            F.when(bad, F.col("body")).alias("body"),
+            F.when(intake.mentions_startup(), F.lit("startup")).otherwise(F.lit("event")).alias("topic"),
+            F.when(~bad, intake.stamped_value(F.col("doc"), F.col("ts"))).alias("value")).persist()
         try:
-            self.quarantine.write(c.where(F.col("kind") == intake.BAD_JSON).select("log_offset", "body", "log_date"),
-                                  batch_id)
-            stamped = c.where(F.col("kind") != intake.BAD_JSON).select(
-                "log_offset",
-                F.when(intake.mentions_startup(), F.lit("startup")).otherwise(F.lit("event")).alias("topic"),
-                "log_date",
-                intake.stamped_value(F.col("doc"), F.col("ts")).alias("value"))
-            self.topics.write(stamped, batch_id)
-            mine = self.topics.read(where=F.col(BATCH_COLUMN) == F.lit(batch_id))
-            archive_by_day(mine.select(F.col("value").alias("line"), "log_date"), self.archive_path, batch_id)
-            if self.kafka_servers:
-                publish_kafka(mine, self.kafka_servers)
+            self.quarantine.write(narrow.where("bad").select("log_offset", "body", "log_date"), batch_id)
+            self.topics.write(narrow.where(~F.col("bad")).select("log_offset", "topic", "log_date", "value"),
+                              batch_id)
         finally:
-            c.unpersist()
+            narrow.unpersist()
+        mine = self.topics.read(where=F.col(BATCH_COLUMN) == F.lit(batch_id))
+        archive_by_day(mine.select(F.col("value").alias("line"), "log_date"), self.archive_path, batch_id)
+        if self.kafka_servers:
+            publish_kafka(mine, self.kafka_servers)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None):
         return start_batches(stream, self.process, checkpoint, trigger)
