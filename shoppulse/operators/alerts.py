@@ -26,7 +26,7 @@ WINDOW_MS = 300_000
 SLIDE_MS = 6_000
 COUPON_EVENT = "coupon"
 VETO_EVENT = "clickItem"
-# The original job tested for this misspelling, so in effect no event vetoed.
+# A misspelled veto event name: no real event carries it, so with it nothing vetoes.
 LITERAL_VETO_EVENT = "chickItem"
 MIN_ACCOUNTS = 3
 

@@ -26,7 +26,7 @@ def coupon_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coupon_alert_windows_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, with the veto event misspelled as the original job had it (so clicks never veto)."""
+    """The same rule with the veto event spelled ``chickItem``, an event that never occurs, so clicks never veto."""
     return alerts.alert_windows(events(spark, data_dir), alerts.LITERAL_VETO_EVENT)
 
 

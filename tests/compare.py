@@ -68,7 +68,7 @@ def assert_same(df, con, sql: str, json_columns=(), allow_empty: bool = False):
     got = spark_rows(df, json_columns)
     want = duck_rows(con, sql, df.columns, json_columns)
     if not allow_empty:
-        assert sum(want.values()) > 0, "reference result is empty"
+        assert sum(want.values()) > 0, "expected result is empty"
     if got != want:
         missing = list((want - got).items())[:5]
         extra = list((got - want).items())[:5]
