@@ -41,16 +41,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     SparkContext's checkpoint folder (used by ``DataFrame.checkpoint``) is
     pointed at the same place when it is unset.
     """
-    sc = spark.sparkContext
-    root = (spark.conf.get("spark.checkpoint.dir", None)
-            or sc.getConf().get("spark.checkpoint.dir", None)
-            or sc.getCheckpointDir())
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a Spark Connect session: only the session setting is available
+    if sc is not None:
+        root = root or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+        if not root:
+            import tempfile
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoppulse-ckpt-"))
+            root = sc.getCheckpointDir()
+        elif not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
     if not root:
-        import tempfile
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoppulse-ckpt-"))
-        root = sc.getCheckpointDir()
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
 
 

@@ -48,8 +48,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
-    """Repartition round-robin to the default parallelism if ``df`` has fewer partitions."""
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    """Repartition round-robin to the default parallelism if ``df`` has fewer partitions.
+
+    Sessions without a local SparkContext (Spark Connect) cannot report the
+    partition count; their scans are left as they are.
+    """
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(want) if have < want else df
