@@ -66,3 +66,27 @@ def test_pages_partition_the_hits(spark, sf001):
         seen += [r.line_id for r in rows]
     assert len(seen) == total == len(set(seen))
     assert set(seen) == {r.line_id for r in found.select("line_id").collect()}
+
+
+def test_hours_add_up_to_the_day(spark, odd):
+    from pyspark.sql import functions as F
+    from shoppulse.plans import activity
+    hourly = activity.hourly_dau_all_days(spark, odd).groupBy("log_date").agg(F.sum("dau").alias("dau"))
+    days = activity.dau_by_day(spark, odd)
+    got = {r.log_date: r.dau for r in hourly.collect()}
+    want = {r.log_date: r.dau for r in days.collect()}
+    assert got == want and len(want) > 0
+
+
+def test_dedupe_is_idempotent(spark, odd):
+    from shoppulse.operators import changes, intake
+    logs = spark.read.parquet(f"{odd}/app_logs.parquet")
+    once = intake.unique_logs(logs)
+    twice = intake.unique_logs(once)
+    assert once.count() < logs.count()
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+    entries = spark.read.parquet(f"{odd}/change_log.parquet")
+    first = changes.unique_entries(entries)
+    again = changes.unique_entries(first)
+    assert first.count() < entries.count()
+    assert sorted(r.entry_id for r in again.collect()) == sorted(r.entry_id for r in first.collect())
