@@ -171,3 +171,14 @@ def test_hourly_updates_end_at_the_counts(spark, sf001):
     job.run_available(app_log_stream(spark, folder, max_files_per_trigger=1))
     latest = job.updates.resolve(["log_date", "log_hour"], ["batch_id"]).select("log_date", "log_hour", "dau")
     same(latest.where("dau > 0"), job.hourly_counts())
+
+
+def test_compacted_store_equals_resolved_view(spark, sf001):
+    job = FirstLaunchJob(spark, fresh_job_dir(spark, "compact"))
+    logs = spark.read.parquet(f"{sf001}/app_logs.parquet")
+    job.process(logs.where("log_offset % 2 = 1"), 0)
+    job.process(logs.where("log_offset % 2 = 0"), 1)
+    target = f"{job.root}/first_launches_compacted"
+    job.firsts.compact(["mid", "log_date"], ["log_offset"], target, latest=False)
+    compacted = spark.read.parquet(target).select(*job.table().columns)
+    same(compacted.withColumn("log_date", F.col("log_date").cast("string")), job.table())
