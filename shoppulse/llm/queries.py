@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoppulse.llm.common import documents
 from shoppulse.llm.contamination import find_benchmark_items
 from shoppulse.llm.language_id import language_report
 from shoppulse.llm.license_scan import scan_licenses
 from shoppulse.llm.near_duplicates import near_duplicate_report
+from shoppulse.llm.piece_tokenizer import decode_pieces, encode_pieces, load_vocabulary
 from shoppulse.llm.repeated_lines import line_report
 from shoppulse.llm.repeated_passages import passage_report
+from shoppulse.llm.vector_duplicates import vector_duplicates
 from shoppulse.sources.tables import read_table
 
 
@@ -42,3 +47,19 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items."""
     return find_benchmark_items(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with nearly the same direction."""
+    return vector_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of each document with its three best segmentations, and the digest of the text they decode to.
+
+    ``model_file`` defaults to the vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = encode_pieces(documents(spark, data_dir), vocabulary)
+    decoded = decode_pieces(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256)).drop("decoded")
