@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoppulse.llm.common import documents
 from shoppulse.llm.contamination import find_benchmark_items
 from shoppulse.llm.language_id import language_report
+from shoppulse.llm.language_model import score_report
 from shoppulse.llm.license_scan import scan_licenses
 from shoppulse.llm.near_duplicates import near_duplicate_report
 from shoppulse.llm.piece_tokenizer import decode_pieces, encode_pieces, load_vocabulary
@@ -63,3 +64,8 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     encoded = encode_pieces(documents(spark, data_dir), vocabulary)
     decoded = decode_pieces(encoded, vocabulary)
     return decoded.withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256)).drop("decoded")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model of the others."""
+    return score_report(documents(spark, data_dir))

@@ -16,9 +16,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from shoppulse.llm.common import (SLICE_BYTES, assemble, count_rows, merged_sketch, power_of_two,
-                                  texts_as_bytes)
+from shoppulse.llm.common import SLICE_BYTES, assemble, count_rows, merged_sketch, power_of_two
 
 FILTER_BITS_PER_DOCUMENT = 128
 MAX_FILTER_BITS = 1 << 30
@@ -77,12 +77,14 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int
     """Drop long lines found in ``min_documents`` or more documents, except in the largest ``doc_id``.
 
     Lines are compared trimmed of white space and with A-Z lower-cased; shorter
-    lines always stay.  Returns ``doc_id, text, n_lines, n_dropped``, one row per
-    input row.  A null or empty text is one empty line; documents without an id
-    keep all their lines, and rows that repeat an id count as one document.
+    lines always stay.  Returns the input's rows and columns with the new
+    ``text``, ``n_lines`` and ``n_dropped``, which replace columns of these names.
+    A null or empty text is one empty line; documents without an id keep all
+    their lines, and rows that repeat an id count as one document.
     """
     spark = docs.sparkSession
-    docs = texts_as_bytes(docs)
+    docs = docs.drop("n_lines", "n_dropped", "drops").withColumns(
+        {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("binary")})
     bits = power_of_two(FILTER_BITS_PER_DOCUMENT * count_rows(docs), 8 * SLICE_BYTES, MAX_FILTER_BITS)
     repeated = spark.sparkContext.broadcast(seen_twice_filter(docs, bits, min_chars))
 
@@ -106,7 +108,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int
 
     def rewrite(batches):
         for batch in batches:
-            ids, texts, lines, dropped = batch.column("doc_id"), [], [], []
+            texts, lines, dropped = [], [], []
             for text, keys in zip(batch.column("text").to_pylist(), batch.column("drops").to_pylist()):
                 own = (text or b"").split(b"\n")
                 gone = set(keys or ())
@@ -114,16 +116,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int
                 texts.append(b"\n".join(kept))
                 lines.append(len(own))
                 dropped.append(len(own) - len(kept))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(texts, pa.binary()), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())],
-                ["doc_id", "text", "n_lines", "n_dropped"])
-
-    done = docs.join(drops, "doc_id", "left").mapInArrow(
-        rewrite, "doc_id long, text binary, n_lines long, n_dropped long")
+            columns = dict(zip(batch.schema.names, batch.columns)) | {
+                "text": pa.array(texts, pa.binary()), "n_lines": pa.array(lines, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())}
+            del columns["drops"]
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    joined = docs.join(drops, "doc_id", "left").select(*docs.columns, "drops")
+    done = joined.mapInArrow(rewrite, StructType([
+        *docs.schema, StructField("n_lines", LongType()), StructField("n_dropped", LongType())]))
     return done.withColumn("text", F.col("text").cast("string"))
 
 
 def line_report(docs: DataFrame) -> DataFrame:
     """Per document: its lines, how many were dropped, and the SHA-256 of what is left."""
-    kept = drop_repeated_lines(docs)
+    kept = drop_repeated_lines(docs.select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

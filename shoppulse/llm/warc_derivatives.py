@@ -85,7 +85,7 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 def page_text(page: str) -> str:
     """Visible text, one line per block of the page."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page))))
+    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub("", page))))
     return "\n".join(x for x in (" ".join(line.split()) for line in text.split("\n")) if x)
 
 
@@ -113,7 +113,7 @@ def derived_records(headers: dict[str, str], block: bytes) -> Iterator[tuple]:
     title = TITLE.search(page)
     lines = [f"http-status: {status}", *(f"http-{k.lower()}: {v}" for k, v in fields.items()),
              f"title: {' '.join(html.unescape(title[1]).split()) if title else ''}", f"text-record: {ids['conversion']}"]
-    for link in LINK.finditer(HIDDEN.sub(" ", page)):
+    for link in LINK.finditer(HIDDEN.sub("", page)):
         href = html.unescape(next((x for x in link.groups() if x), "")).strip()
         try:
             lines.append(f"outlink: {' '.join(urljoin(target, href).split())}")
