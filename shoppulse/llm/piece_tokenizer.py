@@ -55,11 +55,14 @@ class Vocabulary:
         if any(re.search(rb"[^ ] |.\n|\n.", p, re.S) for p in self.ids):
             raise ValueError("pieces that continue into the next word are not supported")
         self.lengths = sorted({len(p) for p in self.ids})
+        #: Bytes that are no piece of their own and may have to be spelled.
+        self.spelled = np.array([bytes([i]) not in self.ids for i in range(256)])
         hashes = np.array([int(piece_hash(np.frombuffer(p, np.uint8))) for p in self.ids], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.hash_ids = hashes[order], np.array(list(self.ids.values()))[order]
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[(hashes >> np.uint64(44)).astype(np.int64)] = True
+        # Where the hashes that begin with each 20 bits start, and how many there are at most.
+        bounds = np.searchsorted(self.hashes >> np.uint64(44), np.arange((1 << 20) + 1, dtype=np.uint64))
+        self.first, self.maybe, self.most = bounds[:-1].astype(np.int32), np.diff(bounds) > 0, int(np.diff(bounds).max())
 
 
 def piece_hash(data: np.ndarray) -> np.ndarray:
@@ -94,7 +97,8 @@ def edges_into(vocabulary: Vocabulary, data: bytes) -> list[list[tuple[int, int]
     """For each end position, the pieces that end there as (start, id)."""
     into: list[list[tuple[int, int]]] = [[] for _ in range(len(data) + 1)]
     for start in range(len(data)):
-        into[start + 1].append((start, int(vocabulary.byte_ids[data[start]])))
+        if vocabulary.spelled[data[start]]:
+            into[start + 1].append((start, int(vocabulary.byte_ids[data[start]])))
         for length in vocabulary.lengths:
             if start + length > len(data):
                 break
@@ -139,7 +143,8 @@ def encode_segments(vocabulary: Vocabulary, segments: list[bytes]) -> tuple[np.n
     owner = np.repeat(np.arange(len(segments)), sizes)
     node = np.arange(len(data)) + owner
     left = ends[owner] - np.arange(len(data))
-    froms, lengths, pieces = [node], [np.ones(len(data), np.int64)], [vocabulary.byte_ids[data]]
+    spelled = np.flatnonzero(vocabulary.spelled[data])
+    froms, lengths, pieces = [node[spelled]], [np.ones(len(spelled), np.int64)], [vocabulary.byte_ids[data[spelled]]]
     at, total = np.arange(len(data)), np.zeros(len(data), np.uint64)
     for length in range(1, vocabulary.lengths[-1] + 1):
         keep = left[at] >= length
@@ -148,17 +153,19 @@ def encode_segments(vocabulary: Vocabulary, segments: list[bytes]) -> tuple[np.n
             break
         total = total * np.uint64(FACTOR) + (data[at + length - 1].astype(np.uint64) + np.uint64(1))
         hashes = mix(total)
-        likely = np.flatnonzero(vocabulary.maybe[(hashes >> np.uint64(44)).astype(np.int64)])
-        place = np.minimum(np.searchsorted(vocabulary.hashes, hashes[likely]), len(vocabulary.hashes) - 1)
-        right = vocabulary.hashes[place] == hashes[likely]
-        froms.append(node[at[likely[right]]])
-        lengths.append(np.full(right.sum(), length))
-        pieces.append(vocabulary.hash_ids[place[right]])
+        head = (hashes >> np.uint64(44)).astype(np.int64)
+        likely = np.flatnonzero(vocabulary.maybe[head])
+        hashes, first = hashes[likely], vocabulary.first[head[likely]]
+        for place in (np.minimum(first + i, len(vocabulary.hashes) - 1) for i in range(vocabulary.most)):
+            right = np.flatnonzero(vocabulary.hashes[place] == hashes)
+            froms.append(node[at[likely[right]]])
+            lengths.append(np.full(len(right), length))
+            pieces.append(vocabulary.hash_ids[place[right]])
     begin, length, piece = map(np.concatenate, (froms, lengths, pieces))
     end = begin + length
     first_node = starts + np.arange(len(segments))
     depth = end - np.repeat(first_node, sizes + 1)[end]
-    order = np.lexsort((end, depth))
+    order = np.argsort((depth * (len(data) + len(segments)) + end) * 64 + np.minimum(length, 63))
     begin, end, piece, depth = begin[order], end[order], piece[order], depth[order]
     gain = vocabulary.scores[piece]
     forward = np.zeros(len(data) + len(segments))
