@@ -25,15 +25,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.common import mix, split_words, stored, texts_as_bytes, word_hashes
+from shoppulse.llm.common import (SLICE_BYTES, assemble, count_rows, merged_sketch, mix, power_of_two,
+                                  split_words, stored, texts_as_bytes, word_hashes)
 from shoppulse.llm.components import connected_components
 
 SKETCH = 64
 LISTS = 12
 PIVOTS = 6
 BLOCK = 256
-#: Estimates are below the true similarity by more than this about once in a million pairs.
-ESTIMATE_MARGIN = 0.25
+#: Three standard deviations of an estimate at the smallest similarity of interest.
+ESTIMATE_MARGIN = 0.18
+MAX_FILTER_BITS = 1 << 30
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,6 +121,25 @@ def listed_pairs(reps: DataFrame) -> DataFrame:
     return lists.select("key", "doc").mapInArrow(pair, "doc long, pivot long").distinct()
 
 
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A Bloom filter of the ids in ``doc_id``, of bounded size."""
+    bits = power_of_two(16 * count_rows(ids), 8 * SLICE_BYTES, MAX_FILTER_BITS)
+
+    def fill(batches):
+        known = np.zeros((1, bits // 8), np.uint8)
+        for batch in batches:
+            for at in _id_positions(batch.column("doc_id"), bits):
+                np.bitwise_or.at(known[0], at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
+        return known
+
+    return assemble(merged_sketch(ids, fill, np.bitwise_or, lambda x: x[0]), bits // 8, SLICE_BYTES)
+
+
+def _id_positions(ids, bits: int) -> list[np.ndarray]:
+    h = mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + FACTOR)
+    return [(x & np.uint64(bits - 1)).astype(np.int64) for x in (h, h >> np.uint64(32))]
+
+
 def _attach(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of both documents of each pair, as ``x`` and ``y``."""
     return (pairs.join(rows.select(F.col("doc_id").alias("doc"), F.col(column).alias("x")), "doc")
@@ -212,17 +233,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     reps = classes.select(F.col("rep").alias("doc_id"), "sketch")
     least = (3 * percent - 200) / 100
     pairs = stored(likely_pairs(listed_pairs(reps), reps, max(0.05, least - ESTIMATE_MARGIN)), "pairs")
-    ends = pairs.select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct()
+    ends = stored(pairs.select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct(), "compared")
+    # The filter drops most other documents before their texts are hashed, and no text is shuffled.
+    compared = docs.sparkSession.sparkContext.broadcast(id_filter(ends))
 
     def whole_sets(batches):
+        known = compared.value
         for batch in batches:
+            at = _id_positions(batch.column("doc_id"), 8 * len(known))
+            batch = batch.filter(pa.array(np.logical_and(*[(known[x >> 3] >> (x & 7).astype(np.uint8)) & 1 for x in at])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"),
                  pa.array([shingle_set(x, shingle_words).tobytes() for x in batch.column("text").to_pylist()], pa.binary())],
                 ["doc_id", "shingles"])
 
-    sets = stored(docs.join(ends, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, shingles binary")
-                  .dropDuplicates(["doc_id"]), "shingles")
+    sets = stored(docs.where("doc_id is not null").mapInArrow(whole_sets, "doc_id long, shingles binary")
+                  .join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingles")
     measured = stored(exact_pairs(pairs, sets), "measured")
     links = measured.where(f"100 * common >= {percent} * total").select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
     groups = connected_components(links.union(block_links(measured, sets, percent)))
