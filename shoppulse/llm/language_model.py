@@ -37,6 +37,7 @@ CLASSES = END_CLASS + 1
 END = xxhash.xxh3_64_intdigest(b"\n")
 SHARED_WORDS = 1 << 19
 STRETCH, WINDOW = 64, 16
+TEXTS_AT_ONCE = 512
 TOKENS_PER_FLUSH = 2_000_000
 
 
@@ -56,7 +57,10 @@ class WordClasses:
 
 def tokens(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of a text's lower-cased words and of the end token, and their classes by spelling."""
-    words = split_words(text)
+    return word_tokens(split_words(text))
+
+
+def word_tokens(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     starts = b"".join([w[:2].ljust(2) for w in words])
     spelling = mix(np.frombuffer(starts, np.uint16).astype(np.uint64)) % np.uint64(SPELLING_CLASSES)
     return (np.append(word_hashes(words), np.uint64(END)), np.append(spelling.astype(np.int64), END_CLASS))
@@ -137,7 +141,7 @@ def window_gradients(w: dict[str, np.ndarray], state: np.ndarray, last: np.ndarr
     grads["output"] = np.einsum("tbs,tbc->sc", after, error, optimize=True)
     grads["bias"] = error.sum(axis=(0, 1))
     back = error @ w["output"].T
-    carry = np.zeros_like(state)
+    carry, given = np.zeros_like(state), np.empty((*last.shape, 3 * STATE), state.dtype)
     for t in range(len(last) - 1, -1, -1):
         before, (reset, update, fresh) = states[t], parts[t]
         carry = carry + back[t]
@@ -146,8 +150,10 @@ def window_gradients(w: dict[str, np.ndarray], state: np.ndarray, last: np.ndarr
         d_gates = np.concatenate([d_mixed * before * reset * (1 - reset), carry * (fresh - before) * update * (1 - update)], axis=1)
         grads["memory"] += (reset * before).T @ d_fresh
         grads["gates"] += before.T @ d_gates
-        np.add.at(grads["input"], last[t], np.concatenate([d_gates, d_fresh], axis=1))
+        given[t] = np.concatenate([d_gates, d_fresh], axis=1)
         carry = carry * (1 - update) + d_mixed * reset + d_gates @ w["gates"].T
+    read = (last.ravel() == np.arange(CLASSES + 1)[:, None]).astype(state.dtype)
+    grads["input"] = read @ given.reshape(-1, 3 * STATE)
     return loss, grads, states[-1]
 
 
@@ -182,26 +188,27 @@ class Trainer:
 
 def class_log_likelihoods(w: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
     """Natural log probability of each text's classes; the state runs through the whole text."""
-    order = np.argsort([-len(x) for x in texts], kind="stable")
-    lengths = np.array([len(texts[i]) for i in order])
-    flat = np.concatenate([texts[i] for i in order]).astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
-    total = np.zeros(len(texts))
-    state, last = np.zeros((len(texts), STATE), np.float32), np.full(len(texts), CLASSES)
-    for t in range(lengths[0]):
-        active = np.searchsorted(-lengths, -t, side="left")
-        state = step(w, state[:active], last[:active])[0]
-        truth = flat[starts[:active] + t]
-        scores = state @ w["output"] + w["bias"]
-        total[:active] += scores[np.arange(active), truth] - np.log(np.exp(scores).sum(axis=1))
-        last = truth
     out = np.empty(len(texts))
-    out[order] = total
+    # Texts of similar length go together, few enough to stay in the processor's cache.
+    order = np.argsort([-len(x) for x in texts], kind="stable")
+    for first in range(0, len(order), TEXTS_AT_ONCE):
+        group = order[first:first + TEXTS_AT_ONCE]
+        lengths = np.array([len(texts[i]) for i in group])
+        flat = np.concatenate([texts[i] for i in group]).astype(np.int64)
+        starts, total = np.cumsum(lengths) - lengths, np.zeros(len(group))
+        state, last = np.zeros((len(group), STATE), np.float32), np.full(len(group), CLASSES)
+        for t in range(lengths[0]):
+            active = np.searchsorted(-lengths, -t, side="left")
+            state = step(w, state[:active], last[:active])[0]
+            last = flat[starts[:active] + t]
+            scores = state @ w["output"] + w["bias"]
+            total[:active] += scores[np.arange(active), last] - np.log(np.exp(scores).sum(axis=1))
+        out[group] = total
     return out
 
 
 def train_network(docs: DataFrame, classes: WordClasses, shares: np.ndarray, rounds: int = 2, rate: float = 0.01,
-                  most_trainers: int = 12, batch_size: int = 64) -> dict[str, np.ndarray]:
+                  most_trainers: int = 12, batch_size: int = 128) -> dict[str, np.ndarray]:
     """Average the weights that parallel trainers reach, ``rounds`` times.
 
     Each document gives ``STRETCH`` tokens from a place that a hash of its text
@@ -211,9 +218,10 @@ def train_network(docs: DataFrame, classes: WordClasses, shares: np.ndarray, rou
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
-                own = classes.of(*tokens(text))
-                start = xxhash.xxh3_64_intdigest(text or b"") % max(1, len(own) - STRETCH + 1)
-                rows.append(own[start:start + STRETCH].tobytes())
+                words = split_words(text)
+                start = xxhash.xxh3_64_intdigest(text or b"") % max(1, len(words) + 2 - STRETCH)
+                own = classes.of(*word_tokens(words[start:start + STRETCH]))
+                rows.append(own[:STRETCH].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["classes"])
 
     examples = stored(docs.select("text").mapInArrow(stretches, "classes binary"), "stretches")
