@@ -11,9 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Stands behind the text when it is parsed, to show that nothing else follows.
+END_MARK = 918273645
+
+
 def parse(text: Column | str) -> Column:
-    """VARIANT of a JSON text, null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text, null when the text is not exactly one valid JSON value.
+
+    The parser stops after the first value and ignores what follows.  The text is
+    therefore parsed as the first of two array elements, so that trailing text or
+    a second value breaks the array.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    pair = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{END_MARK}]"))))
+    whole = lambda v: (F.size(v.try_cast("array<variant>")) == 2) & (F.try_variant_get(v, "$[1]", "int") == END_MARK)
+    return F.get(F.transform(pair, lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant"))), F.lit(0))
 
 
 def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A plain decimal with at most two decimals: optional minus, digits, optional
 # point followed by one or two digits.  Thousands separators, "N/A" and empty
 # text do not qualify.
-PLAIN_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def money(text: Column, precision: int = 16, scale: int = 2) -> Column:

@@ -35,9 +35,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job stores.
 
-    On a cluster this is ``spark.checkpoint.dir`` (it must name storage every
-    executor can reach).  Only where the session leaves it unset, as in local
-    tests, a fresh folder under the system temp directory is set once.  The
+    This is ``spark.checkpoint.dir``, which must name storage that every executor
+    can reach.  Only a local session may leave it unset: it gets a fresh folder
+    under the system temp directory once.  On a cluster that is an error.  The
     SparkContext's checkpoint folder (used by ``DataFrame.checkpoint``) is
     pointed at the same place when it is unset.
     """
@@ -48,11 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc = None  # a Spark Connect session: only the session setting is available
     if sc is not None:
         root = root or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-        if not root:
+        if not root and sc.master.startswith("local") and "cluster" not in sc.master:
             import tempfile
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoppulse-ckpt-"))
             root = sc.getCheckpointDir()
-        elif not sc.getCheckpointDir():
+        elif root and not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")

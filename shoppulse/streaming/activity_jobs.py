@@ -43,10 +43,10 @@ class FirstLaunchJob:
         self.spark = spark
         self.root = root.rstrip("/")
         self.firsts = BatchStore(spark, f"{self.root}/first_launches", FIRST_LAUNCH_SCHEMA, ("log_date",),
-                                 ("mid",)).ensure()
-        self.rejects = BatchStore(spark, f"{self.root}/launch_rejects", REJECT_SCHEMA, ("log_date",)).ensure()
-        self.deltas = BatchStore(spark, f"{self.root}/hourly_deltas", HOURLY_DELTA_SCHEMA, ("log_date",)).ensure()
-        self.updates = BatchStore(spark, f"{self.root}/hourly_updates", HOURLY_COUNT_SCHEMA, ("log_date",)).ensure()
+                                 ("mid",))
+        self.rejects = BatchStore(spark, f"{self.root}/launch_rejects", REJECT_SCHEMA, ("log_date",))
+        self.deltas = BatchStore(spark, f"{self.root}/hourly_deltas", HOURLY_DELTA_SCHEMA, ("log_date",))
+        self.updates = BatchStore(spark, f"{self.root}/hourly_updates", HOURLY_COUNT_SCHEMA, ("log_date",))
 
     # -- one micro-batch -------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:

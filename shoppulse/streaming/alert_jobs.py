@@ -57,9 +57,9 @@ class AlertJob:
         self.spark = spark
         self.root = root.rstrip("/")
         self.veto_event = veto_event
-        self.events = BatchStore(spark, f"{self.root}/events", EVENT_SCHEMA, ("log_date",), ("ts",)).ensure()
-        self.rejects = BatchStore(spark, f"{self.root}/event_rejects", EVENT_REJECT_SCHEMA, ("log_date",)).ensure()
-        self.alert_store = BatchStore(spark, f"{self.root}/alerts", ALERT_SCHEMA, ("alert_date",)).ensure()
+        self.events = BatchStore(spark, f"{self.root}/events", EVENT_SCHEMA, ("log_date",), ("ts",))
+        self.rejects = BatchStore(spark, f"{self.root}/event_rejects", EVENT_REJECT_SCHEMA, ("log_date",))
+        self.alert_store = BatchStore(spark, f"{self.root}/alerts", ALERT_SCHEMA, ("alert_date",))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         logs = batch.where(~intake.mentions_startup()).dropDuplicates(["log_offset"])

@@ -14,6 +14,8 @@ replayed batch is sent again, and consumers collapse copies by key).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,13 +41,12 @@ def publish_kafka(df: DataFrame, servers: str) -> None:
 def archive_by_day(lines: DataFrame, path: str, batch_id: int | None = None) -> None:
     """Write ``line`` texts as JSON-lines files, one folder per ``log_date``.
 
-    Only the days (and, for a stream, the batch) being written are replaced;
-    earlier days are never rewritten.
+    Each stream batch, and each run without one, has its own folder within the
+    day: writing a batch again replaces only that, and nothing else is rewritten.
     """
-    parts = ["log_date"] if batch_id is None else ["log_date", BATCH_COLUMN]
-    out = lines.select(F.col("line").alias("value"), "log_date")
-    if batch_id is not None:
-        out = out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    parts = ["log_date", BATCH_COLUMN]
+    run = time.time_ns() if batch_id is None else batch_id
+    out = lines.select(F.col("line").alias("value"), "log_date", F.lit(run).cast("long").alias(BATCH_COLUMN))
     (by_folder(out, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts).text(path))
 
@@ -61,8 +62,8 @@ class CollectorJob:
         self.spark = spark
         self.root = root.rstrip("/")
         self.kafka_servers = kafka_servers
-        self.topics = BatchStore(spark, f"{self.root}/topics", STAMPED_SCHEMA, ("topic",)).ensure()
-        self.quarantine = BatchStore(spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA, ("log_date",)).ensure()
+        self.topics = BatchStore(spark, f"{self.root}/topics", STAMPED_SCHEMA, ("topic", "log_date"))
+        self.quarantine = BatchStore(spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA, ("log_date",))
         self.archive_path = f"{self.root}/archive"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -81,7 +82,10 @@ class CollectorJob:
         finally:
             narrow.unpersist()
         mine = self.topics.read(where=F.col(BATCH_COLUMN) == F.lit(batch_id))
-        archive_by_day(mine.select(F.col("value").alias("line"), "log_date"), self.archive_path, batch_id)
+        # A copy that arrives in a later batch has the same day; it was archived then.
+        days = [r["log_date"] for r in mine.select("log_date").distinct().collect()]
+        before = self.topics.read(batch_id, F.col("log_date").isin(days)).select("log_offset")
+        archive_by_day(mine.join(before, "log_offset", "left_anti").select(F.col("value").alias("line"), "log_date"), self.archive_path, batch_id)
         if self.kafka_servers:
             publish_kafka(mine, self.kafka_servers)
 
@@ -105,7 +109,7 @@ class ChangeRouterJob:
         self.spark = spark
         self.root = root.rstrip("/")
         self.kafka_servers = kafka_servers
-        self.topics = BatchStore(spark, f"{self.root}/topics", ROUTED_SCHEMA, ("topic",)).ensure()
+        self.topics = BatchStore(spark, f"{self.root}/topics", ROUTED_SCHEMA, ("topic",))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         routed = changes.route_order_changes(batch)

@@ -43,9 +43,9 @@ class OrderJob:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.versions = BatchStore(spark, f"{self.root}/order_versions", VERSION_SCHEMA, (), ("id",)).ensure()
-        self.table_store = BatchStore(spark, f"{self.root}/orders", ORDER_TABLE_SCHEMA, ("create_date",)).ensure()
-        self.revenue = BatchStore(spark, f"{self.root}/revenue_deltas", REVENUE_DELTA_SCHEMA, ("create_date",)).ensure()
+        self.versions = BatchStore(spark, f"{self.root}/order_versions", VERSION_SCHEMA, (), ("id",))
+        self.table_store = BatchStore(spark, f"{self.root}/orders", ORDER_TABLE_SCHEMA, ("create_date",))
+        self.revenue = BatchStore(spark, f"{self.root}/revenue_deltas", REVENUE_DELTA_SCHEMA, ("create_date",))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         won = orders.latest_images(orders.inserted_images(batch, "order_info"))

@@ -18,15 +18,13 @@ def read_table_stream(spark: SparkSession, folder: str, name: str | None, schema
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table.
 
-    ``name`` restricts the stream to files called ``<name>.parquet`` (or
-    ``<name>-*.parquet``) when the folder holds several tables.
+    ``name`` picks the table in a folder that holds several: ``<name>.parquet``,
+    which may be one file or a folder of part files, and ``<name>-*.parquet``.
     """
     reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}" if name else folder)
 
 
 def app_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

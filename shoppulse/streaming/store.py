@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+COMPACTED = -1
 
 
 def by_folder(df: DataFrame, partition_by: tuple[str, ...] | list[str]) -> DataFrame:
@@ -47,11 +48,6 @@ class BatchStore:
             raise ValueError(f"partition columns not in schema: {missing}")
         self._full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
 
-    def ensure(self) -> "BatchStore":
-        """Kept for call sites that declare a store up front; reads of a store
-        that has no batch yet return no rows, so nothing is written here."""
-        return self
-
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write ``df`` as the output of ``batch_id``, replacing a previous attempt."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
@@ -90,6 +86,10 @@ class BatchStore:
         return df.groupBy(*keys).agg(pick.alias("_v")).select(*keys, "_v.*")
 
     def compact(self, keys: list[str], version: list[str], target: str, latest: bool = True) -> None:
-        """Write the resolved view to ``target`` (a new path), partitioned like the store."""
-        resolved = self.resolve(keys, version, latest).drop(BATCH_COLUMN)
-        resolved.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(target)
+        """Write the resolved view to ``target`` (a new path), laid out as a store.
+
+        Its rows belong to the batch ``COMPACTED``, which comes before all others,
+        so a job that goes on with the new store sees them in its next batch.
+        """
+        resolved = self.resolve(keys, version, latest)
+        BatchStore(self.spark, target, self.schema, self.partition_by, self.sort_by).write(resolved, COMPACTED)

@@ -120,7 +120,7 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     root = fresh_job_dir(spark, "replay")
     job = FirstLaunchJob(spark, root)
     logs = spark.read.parquet(f"{sf001}/app_logs.parquet")
-    first, second = logs.where("log_offset % 2 = 0"), logs.where("log_offset % 2 = 1")
+    first, second = logs.where("pmod(xxhash64(log_offset), 2) = 0"), logs.where("pmod(xxhash64(log_offset), 2) = 1")
     job.process(first, 0)
     job.process(second, 1)
     before = spark_rows(job.table())
@@ -176,8 +176,8 @@ def test_hourly_updates_end_at_the_counts(spark, sf001):
 def test_compacted_store_equals_resolved_view(spark, sf001):
     job = FirstLaunchJob(spark, fresh_job_dir(spark, "compact"))
     logs = spark.read.parquet(f"{sf001}/app_logs.parquet")
-    job.process(logs.where("log_offset % 2 = 1"), 0)
-    job.process(logs.where("log_offset % 2 = 0"), 1)
+    job.process(logs.where("pmod(xxhash64(log_offset), 2) = 1"), 0)
+    job.process(logs.where("pmod(xxhash64(log_offset), 2) = 0"), 1)
     target = f"{job.root}/first_launches_compacted"
     job.firsts.compact(["mid", "log_date"], ["log_offset"], target, latest=False)
     compacted = spark.read.parquet(target).select(*job.table().columns)
