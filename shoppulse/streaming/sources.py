@@ -1,8 +1,7 @@
 """Streaming reads of the intake and change logs.
 
-Offline the streams are folders of Parquet files (one table per folder, or a
-file name filter inside a shared folder); on a cluster the same jobs take a
-Kafka topic through ``read_topic``.  Either way the schema is declared up front.
+The streams are Parquet files, with schemas declared up front.  ``read_topic``
+reads a Kafka topic's values; its columns are not yet those that the jobs take.
 """
 
 from __future__ import annotations
