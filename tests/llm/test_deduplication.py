@@ -90,6 +90,14 @@ def test_passages(docs, texts):
     assert {tuple(r) for r in passage_report(docs).collect()} == want
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    passage = [f"p{i}" for i in range(60)]
+    rows = [(1, " ".join(passage)), (2, " ".join(["a"] * 9 + passage)), (2, "short"), (2, " ".join(passage)), (None, " ".join(passage))]
+    got = passage_report(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_words", "n_removed")
+    assert sorted(tuple(r) for r in got.where("doc_id is not null").collect()) == [(1, 60, 0), (2, 1, 0), (2, 60, 60), (2, 69, 60)]
+    assert [tuple(r) for r in got.where("doc_id is null").collect()] == [(None, 60, 0)]
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(docs, texts, size):
     sets = {}
