@@ -99,7 +99,8 @@ def fit(texts: list[str], langs: list[str], dim: int = 16, epochs: int = 4, rate
             back = output @ error
             output -= step * np.outer(hidden, error)
             bias -= 0.01 * step * error
-            embeddings[buckets] -= step * np.outer(share * len(share), back) * 0.1
+            # Divided by the squares, so that a text moves its average equally far whatever its length.
+            embeddings[buckets] -= 0.1 * step * np.outer(share / (share @ share), back)
             done += 1
     model = LanguageModel(languages, (embeddings @ output).astype(np.float32), bias)
     check = held if len(held) else learn

@@ -15,7 +15,7 @@ import pytest
 
 import corpus_pipeline
 from shoppulse.llm.contamination import find_benchmark_items
-from shoppulse.llm.language_id import language_report
+from shoppulse.llm.language_id import fit, language_report, logits, softmax
 from shoppulse.llm.language_model import (CLASSES, STATE, class_log_likelihoods, new_weights, score_report,
                                           window_gradients)
 from shoppulse.llm.license_scan import scan_licenses
@@ -35,6 +35,17 @@ def made_up_prose(rng: random.Random, lang: str, n: int) -> str:
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(n))
 
 
+def test_language_training_with_very_long_texts():
+    rng = random.Random(3)
+    rows = [(made_up_prose(rng, lang, 20_000 if i % 10 == 0 else 30), lang) for i in range(60) for lang in ("xx", "yy", "zz")]
+    model = fit(*map(list, zip(*rows)))
+    assert np.isfinite(model.table).all() and np.isfinite(model.bias).all()
+    for lang in ("xx", "yy", "zz"):
+        for words in (10, 5_000):
+            p = softmax(model.sharpness * logits(model, made_up_prose(rng, lang, words)))
+            assert model.languages[p.argmax()] == lang and p.max() >= model.least_score
+
+
 def test_languages(spark):
     rng = random.Random(1)
     rows = [(i, made_up_prose(rng, lang := ("xx", "yy", "zz")[i % 3], rng.randint(3, 80)), lang, 0.5) for i in range(300)]
