@@ -198,6 +198,24 @@ def facet_share(genders: DataFrame, bands: DataFrame) -> DataFrame:
                          F.try_divide(F.col("n") * F.lit(100.0), total.cast("double")).alias("share"))
 
 
+def daily_search_counts(details: DataFrame, keywords: list[str]) -> DataFrame:
+    """Per day and keyword: total hits, hits by gender and by age band; 0 where nothing matches.
+
+    All keywords are matched in one pass over ``details``.  A null gender or age
+    is in the total only.
+    """
+    tried = F.array(*[F.struct(F.lit(k).alias("keyword"), F.coalesce(matches_all(F.col("sku_name"), k), F.lit(False)).alias("hit"))
+                      for k in keywords])
+    age, gender = F.col("user_age"), F.col("user_gender")
+    return (details.select("dt", "user_gender", "user_age", F.inline(tried)).groupBy("dt", "keyword")
+            .agg(F.count_if("hit").alias("total"),
+                 F.count_if(F.col("hit") & (gender == FEMALE_CODE)).alias("female"),
+                 F.count_if(F.col("hit") & (gender != FEMALE_CODE)).alias("male"),
+                 F.count_if(F.col("hit") & (age < 20)).alias("under_20"),
+                 F.count_if(F.col("hit") & (age >= 20) & (age < 30)).alias("from_20_to_29"),
+                 F.count_if(F.col("hit") & (age >= 30)).alias("from_30")))
+
+
 def page(found: DataFrame, page_no: int, size: int) -> DataFrame:
     """One page of hits in the total order (order_id, line_id as integers).
 

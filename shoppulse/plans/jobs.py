@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators import alerts, intake, orders, sales
 from shoppulse.plans.alerts import events
+from shoppulse.plans.params import DAILY_KEYWORDS
 from shoppulse.session import fresh_job_dir
 from shoppulse.sources import read_table
 from shoppulse.streaming.activity_jobs import FirstLaunchJob
@@ -101,6 +102,16 @@ def build_sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.read_sale_details(spark, path)
 
 
+def search_stored_sales(spark: SparkSession, data_dir: str, day: str | None = None,
+                        keywords: list[str] = DAILY_KEYWORDS) -> DataFrame:
+    """Store the sale details once and count each keyword's hits per day from the stored table.
+
+    With ``day`` only that day's folder is read.
+    """
+    stored = build_sale_details(spark, data_dir)
+    return sales.daily_search_counts(stored.where(stored["dt"] == day) if day else stored, keywords)
+
+
 def stream_sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the order and line image streams within 30 seconds; the sale-detail table."""
     job = SaleDetailJob(spark, fresh_job_dir(spark, "sale-stream"),

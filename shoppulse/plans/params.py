@@ -5,3 +5,4 @@
 REPORT_DAY = "2026-05-18"
 SEARCH_KEYWORD = "小麦手机"
 ANY_KEYWORD = "red phone"
+DAILY_KEYWORDS = [SEARCH_KEYWORD, ANY_KEYWORD, ""]

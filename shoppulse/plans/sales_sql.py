@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the sale-detail and sale-search queries return."""
 
 from shoppulse.plans.orders_sql import LINES_CTE, ORDERS_CTE
-from shoppulse.plans.params import ANY_KEYWORD, REPORT_DAY, SEARCH_KEYWORD
+from shoppulse.plans.params import ANY_KEYWORD, DAILY_KEYWORDS, REPORT_DAY, SEARCH_KEYWORD
 
 PATHS_CTE = """
 paths AS (
@@ -45,13 +45,15 @@ def _tokens(text: str) -> str:
             f"'[\\p{{L}}\\p{{N}}]+')")
 
 
-def _hits_cte(keyword: str, any_token: bool = False) -> str:
+def _matches(keyword: str, any_token: bool = False) -> str:
     kw = _tokens(f"'{keyword}'")
     if any_token:
-        cond = f"len(list_intersect({kw}, {_tokens('sku_name')})) > 0"
-    else:
-        cond = (f"(len({kw}) = 0 OR (sku_name IS NOT NULL AND "
-                f"list_has_all({_tokens('sku_name')}, {kw})))")
+        return f"len(list_intersect({kw}, {_tokens('sku_name')})) > 0"
+    return f"(len({kw}) = 0 OR (sku_name IS NOT NULL AND list_has_all({_tokens('sku_name')}, {kw})))"
+
+
+def _hits_cte(keyword: str, any_token: bool = False) -> str:
+    cond = _matches(keyword, any_token)
     return DETAILS_CTE + f""",
 hits AS (SELECT * FROM details WHERE dt = '{REPORT_DAY}' AND {cond})"""
 
@@ -120,3 +122,15 @@ numbered AS (
 )
 SELECT row_no, line_id, order_id, user_id, sku_id, sku_name, order_amount FROM numbered
 WHERE row_no BETWEEN 1 AND 10"""
+
+# Hits of each keyword on every day that has sale details.
+STORED_SALES_SEARCH_SQL = "WITH " + DETAILS_CTE + ", tried AS (" + " UNION ALL ".join(
+    f"SELECT *, '{keyword}' AS keyword, coalesce({_matches(keyword)}, false) AS hit FROM details"
+    for keyword in DAILY_KEYWORDS) + """)
+SELECT dt, keyword, count(*) FILTER (WHERE hit) AS total,
+       count(*) FILTER (WHERE hit AND user_gender = 'F') AS female,
+       count(*) FILTER (WHERE hit AND user_gender <> 'F') AS male,
+       count(*) FILTER (WHERE hit AND user_age < 20) AS under_20,
+       count(*) FILTER (WHERE hit AND user_age BETWEEN 20 AND 29) AS from_20_to_29,
+       count(*) FILTER (WHERE hit AND user_age >= 30) AS from_30
+FROM tried GROUP BY dt, keyword"""

@@ -7,7 +7,7 @@ import inspect
 
 import pytest
 
-from shoppulse.plans import activity, alerts, logs, orders, reports, sales
+from shoppulse.plans import activity, alerts, jobs, logs, orders, reports, sales
 from shoppulse.plans.params import REPORT_DAY
 from shoppulse.session import fresh_job_dir
 
@@ -40,3 +40,8 @@ def test_day_reads_prune_folders(spark, sf0001, capsys):
     job.run_available(app_log_stream(spark, sf0001))
     text = plan_text(job.table_on(REPORT_DAY), capsys)
     assert f"PartitionFilters: [isnotnull(log_date" in text and REPORT_DAY in text
+
+
+def test_one_day_search_reads_one_folder(spark, sf0001, capsys):
+    text = plan_text(jobs.search_stored_sales(spark, sf0001, day=REPORT_DAY), capsys)
+    assert "PartitionFilters: [isnotnull(dt" in text and REPORT_DAY in text

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.tokens import matches_all, matches_any, tokens
 from shoppulse.operators import sales as S
-from shoppulse.plans import sales, sales_sql
+from shoppulse.plans import jobs, sales, sales_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -24,6 +24,7 @@ CASES = [
     (sales.sale_facet_share, sales_sql.SALE_FACET_SHARE_SQL),
     (sales.sale_page, sales_sql.SALE_PAGE_SQL),
     (sales.sale_search, sales_sql.SALE_SEARCH_SQL),
+    (jobs.search_stored_sales, sales_sql.STORED_SALES_SEARCH_SQL),
 ]
 
 
