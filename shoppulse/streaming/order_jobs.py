@@ -46,6 +46,7 @@ class OrderJob:
         self.versions = BatchStore(spark, f"{self.root}/order_versions", VERSION_SCHEMA, (), ("id",))
         self.table_store = BatchStore(spark, f"{self.root}/orders", ORDER_TABLE_SCHEMA, ("create_date",))
         self.revenue = BatchStore(spark, f"{self.root}/revenue_deltas", REVENUE_DELTA_SCHEMA, ("create_date",))
+        self.updates = BatchStore(spark, f"{self.root}/revenue_updates", REVENUE_DELTA_SCHEMA, ("create_date",))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         won = orders.latest_images(orders.inserted_images(batch, "order_info"))
@@ -78,6 +79,12 @@ class OrderJob:
         delta = (plus.unionByName(minus).groupBy("create_date", "create_hour")
                  .agg(F.sum("n").alias("orders"), F.sum("amount").cast("decimal(20,2)").alias("order_amount")))
         self.revenue.write(delta, batch_id)
+        # New sums of the hours this batch changed, as an update-mode feed.
+        hour = ["create_date", "create_hour"]
+        changed = self.revenue.read(where=F.col(BATCH_COLUMN) == F.lit(batch_id)).select(*hour)
+        so_far = self.revenue.read(where=F.col(BATCH_COLUMN) <= F.lit(batch_id)).join(changed, hour, "left_semi")
+        self.updates.write(so_far.groupBy(*hour).agg(F.sum("orders").alias("orders"),
+                                                     F.sum("order_amount").alias("order_amount")), batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None):
         return start_batches(stream, self.process, checkpoint, trigger)

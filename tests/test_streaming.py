@@ -173,6 +173,15 @@ def test_hourly_updates_end_at_the_counts(spark, sf001):
     same(latest.where("dau > 0"), job.hourly_counts())
 
 
+def test_revenue_updates_end_at_the_sums(spark, sf0001):
+    job = OrderJob(spark, fresh_job_dir(spark, "revenue-updates"))
+    changes = spark.read.parquet(f"{sf0001}/change_log.parquet")
+    job.process(changes.where("pmod(xxhash64(entry_id), 2) = 1"), 0)
+    job.process(changes.where("pmod(xxhash64(entry_id), 2) = 0"), 1)
+    latest = job.updates.resolve(["create_date", "create_hour"], ["batch_id"])
+    same(latest.where("orders > 0").select("create_date", "create_hour", "orders", "order_amount"), job.hourly_revenue())
+
+
 def test_compacted_store_equals_resolved_view(spark, sf001):
     job = FirstLaunchJob(spark, fresh_job_dir(spark, "compact"))
     logs = spark.read.parquet(f"{sf001}/app_logs.parquet")
