@@ -19,7 +19,7 @@ equal contents are expanded into individual windows only for the output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_MS = 300_000
@@ -75,33 +75,36 @@ def window_states(panes: DataFrame, n: int, block: int = BLOCK_PANES) -> DataFra
     """
     # A window must fit in its own block plus the next one's first panes.
     block = max(block, n)
-    blk = F.floor(F.col("pane") / F.lit(block)).cast("long")
-    own = panes.withColumn("blk", blk)
-    halo = (panes.where(F.pmod(F.col("pane"), F.lit(block)) < F.lit(n - 1))
-                 .withColumn("blk", blk - 1))
-    placed = own.unionByName(halo)
-    lo, hi = F.col("blk") * F.lit(block), (F.col("blk") + 1) * F.lit(block)
-    starts = (placed.select("mid", "blk", F.explode(F.array(
-                  F.col("pane") - F.lit(n - 1), F.col("pane") + 1, lo)).alias("pos"))
-                    .where((F.col("pos") >= lo) & (F.col("pos") < hi))
-                    .distinct()
-                    .withColumn("is_start", F.lit(True)))
-    rows = placed.select("mid", "blk", F.col("pane").alias("pos"), "uids", "items", "evs", "veto",
-                         F.lit(False).alias("is_start")).unionByName(starts, allowMissingColumns=True)
-    frame = Window.partitionBy("mid", "blk").orderBy("pos").rangeBetween(0, n - 1)
+    own = F.floor(F.col("pane") / F.lit(block)).cast("long")
+    reaches_back = F.pmod(F.col("pane"), F.lit(block)) < F.lit(n - 1)
+    blocks = F.when(reaches_back, F.array(own, own - 1)).otherwise(F.array(own))
+
+    def places(blk: Column) -> Column:
+        lo = blk * F.lit(block)
+        starts = F.filter(F.array(F.col("pane") - F.lit(n - 1), F.col("pane") + 1, lo),
+                          lambda k: (k >= lo) & (k < lo + F.lit(block)))
+        place = lambda pos, is_start: F.struct(blk.alias("blk"), pos.alias("pos"), F.lit(is_start).alias("is_start"))
+        return F.concat(F.array(place(F.col("pane"), False)),
+                        F.transform(F.array_distinct(starts), lambda k: place(k, True)))
+
+    # One row holds the pane's contents, the others mark window starts.
+    placed = panes.withColumn("at", F.explode(F.flatten(F.transform(blocks, places))))
+    rows = placed.select("mid", "at.*", *[F.when(~F.col("at.is_start"), F.col(c)).alias(c)
+                                          for c in ("uids", "items", "evs", "veto")])
+    order = Window.partitionBy("mid", "blk").orderBy("pos")
+    frame = order.rangeBetween(0, n - 1)
     merged = rows.select(
         "mid", "blk", "pos", "is_start",
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("uids").over(frame)))).alias("uids"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items").over(frame)))).alias("item_ids"),
-        F.sort_array(F.flatten(F.collect_list("evs").over(frame))).alias("evs"),
+        *[F.collect_list(c).over(frame).alias(c) for c in ("uids", "items", "evs")],
         F.coalesce(F.max("veto").over(frame), F.lit(0)).alias("veto"),
-        F.count("veto").over(frame).alias("panes_in"))
-    following = Window.partitionBy("mid", "blk").orderBy("pos")
-    return (merged.where("is_start")
-                  .withColumn("k_end", F.coalesce(F.lead("pos").over(following),
-                                                  (F.col("blk") + 1) * F.lit(block)))
-                  .select("mid", F.col("pos").alias("k_start"), "k_end", "uids", "item_ids", "evs",
-                          "veto", "panes_in"))
+        F.count("veto").over(frame).alias("panes_in")).where("is_start")
+    # Several panes can mark one start; all but its last row span no windows.
+    spans = merged.withColumn("k_end", F.coalesce(F.lead("pos").over(order), (F.col("blk") + 1) * F.lit(block)))
+    return spans.where("k_end > pos").select(
+        "mid", F.col("pos").alias("k_start"), "k_end",
+        F.sort_array(F.array_distinct(F.flatten("uids"))).alias("uids"),
+        F.sort_array(F.array_distinct(F.flatten("items"))).alias("item_ids"),
+        F.sort_array(F.flatten("evs")).alias("evs"), "veto", "panes_in")
 
 
 def _expand(states: DataFrame, n: int, slide_ms: int) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+DECODE_TASKS = "spark.shoppulse.decodeTasks"
+
 # Intake log of the collectors: one row per posted log (redeliveries repeat the row).
 APP_LOGS_SCHEMA = T.StructType([
     T.StructField("log_offset", T.LongType()),
@@ -37,25 +39,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one input table of ``data_dir``.
 
-    ``spread=True`` is for tables whose rows are expensive to decode (JSON
-    bodies): when the scan would run in fewer tasks than the session's default
-    parallelism (a few large files or row groups), the rows are dealt
-    round-robin over that many partitions first.  A scan of many files already
-    has enough tasks and is left alone, so no shuffle is added at scale.
+    ``spread=True`` marks tables whose rows are expensive to decode (JSON
+    bodies).  They are dealt round-robin over ``spark.shoppulse.decodeTasks``
+    partitions if the session sets it, which helps where files hold one large
+    row group each.  Unset, as suits large tables, the scan's own splits decode
+    the rows and nothing is shuffled.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    return spread_rows(df) if spread else df
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Repartition round-robin to the default parallelism if ``df`` has fewer partitions.
-
-    Sessions without a local SparkContext (Spark Connect) cannot report the
-    partition count; their scans are left as they are.
-    """
-    try:
-        want = df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(want) if have < want else df
+    tasks = spark.conf.get(DECODE_TASKS, None) if spread else None
+    return df.repartition(int(tasks)) if tasks else df

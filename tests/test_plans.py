@@ -45,3 +45,8 @@ def test_day_reads_prune_folders(spark, sf0001, capsys):
 def test_one_day_search_reads_one_folder(spark, sf0001, capsys):
     text = plan_text(jobs.search_stored_sales(spark, sf0001, day=REPORT_DAY), capsys)
     assert "PartitionFilters: [isnotnull(dt" in text and REPORT_DAY in text
+
+
+def test_alert_windows_read_the_log_once(spark, sf0001, capsys):
+    text = plan_text(alerts.coupon_alert_windows(spark, sf0001), capsys)
+    assert text.count("Location: ") == 1

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
+from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.functions import json_fields, numbers
@@ -11,6 +14,7 @@ from shoppulse.plans import activity, jobs, orders
 from shoppulse.session import fresh_job_dir
 from shoppulse.streaming.activity_jobs import FirstLaunchJob
 from shoppulse.streaming.intake_jobs import CollectorJob, archive_by_day, read_archive
+from shoppulse.streaming.sources import changes_of_topic, logs_of_topic
 from tests.test_streaming import same
 
 
@@ -65,3 +69,29 @@ def test_a_job_goes_on_with_a_compacted_store(spark, sf0001):
     assert job.firsts.read(before_batch=1).count() > 0
     job.process(rows.where("pmod(xxhash64(log_offset), 2) = 0"), 1)
     same(job.table(), activity.first_launches(spark, sf0001))
+
+
+RECORD = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+
+
+def test_log_records_of_a_topic_feed_the_jobs(spark):
+    # Made-up topic records: one device launches twice, on two partitions.
+    def record(partition, offset, second):
+        return (b"ingest-01", b'{"mid":"m1","logType":"startup"}', "logs", partition, offset,
+                datetime(2026, 5, 4, 10, 0, second, tzinfo=timezone.utc), 1)
+
+    logs = logs_of_topic(spark.createDataFrame([record(0, 900, 2), record(255, 5, 1), record(255, 6, 1)], RECORD))
+    order = [r["body"] and (r["received_at"].second, r["log_offset"]) for r in logs.orderBy("log_offset").collect()]
+    assert [s for s, _ in order] == [1, 1, 2] and len({n for _, n in order}) == 3
+    job = FirstLaunchJob(spark, fresh_job_dir(spark, "topic"))
+    job.process(logs, 0)
+    assert [(r["mid"], r["log_date"]) for r in job.table().collect()] == [("m1", "2026-05-04")]
+    with pytest.raises(Exception, match="256 partitions"):
+        logs_of_topic(spark.createDataFrame([record(256, 1, 1)], RECORD)).collect()
+
+
+def test_change_records_of_a_topic_keep_their_values(spark, sf0001):
+    changes = spark.read.parquet(f"{sf0001}/change_log.parquet").limit(50)
+    records = changes.select(F.to_json(F.struct(*changes.columns)).cast("binary").alias("value"))
+    assert all(json.loads(bytes(r["value"])) for r in records.collect())
+    same(changes_of_topic(records), changes)
