@@ -117,6 +117,35 @@ def test_near_duplicates(docs, texts, size):
     assert got == want
 
 
+def test_groups_that_only_shortened_copies_join(spark):
+    """Two large groups of edited copies, about 0.6 alike, that one shortened copy of each joins."""
+    common, ends = [f"c{i}" for i in range(450)], [[f"{g}{i}" for i in range(150)] for g in "xy"]
+    rng = random.Random(3)
+    texts = []
+    for end in ends:
+        for copy in range(150):
+            words = common + end
+            for at in rng.sample(range(600), 2):
+                words[at] = f"e{copy}"
+            texts.append(" ".join(words))
+        texts.append(" ".join(common + end[:50]))
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=2)
+    assert {r["component_id"] for r in got.collect()} == {0}
+
+
+def test_copies_whose_lists_are_full_of_other_texts(spark):
+    """Pairs of near copies among many texts that are put together from the same sentences."""
+    rng = random.Random(4)
+    sentences = [" ".join(f"s{i}w{k}" for k in range(12)) for i in range(40)]
+    texts = []
+    for _ in range(200):
+        chosen = sorted(rng.sample(range(40), 20))
+        texts.append(" ".join(sentences[i] for i in chosen))
+        texts.append(" ".join(sentences[i] for i in chosen[:-1]))
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=2)
+    assert {(r["doc_id"], r["component_id"]) for r in got.collect()} == {(i, i - i % 2) for i in range(400)}
+
+
 def test_components(spark):
     rng = np.random.default_rng(1)
     chain = [(i, i + 1) for i in range(0, 40)]
