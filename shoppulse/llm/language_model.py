@@ -7,10 +7,10 @@ their first two bytes, so an unseen word has a class as well.  Within a class,
 absolute discounting leaves room for unseen words, and all shares add up to one.
 
 * Counts: words are hashed and counted per task, then summed by Spark.
-* Network: every learning document gives a stretch of its text.  In each round,
-  ``trainers`` tasks go through their share with truncated backpropagation from
-  the same weights, carrying the state from one window to the next, and the
-  driver averages the few weights.
+* Network: it reads every learning document from start to end.  In each round,
+  tasks, whose number grows with the texts, go through their share with truncated
+  backpropagation from the same weights, carrying the state from one window to
+  the next, and the driver averages the few weights.
 * Scores: each document runs through the network once from start to end.  The
   counts of frequent words, a table of bounded size, are known to every task;
   those of all other words are joined.
@@ -18,7 +18,9 @@ absolute discounting leaves room for unseen words, and all shares add up to one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.common import count_rows, mix, split_words, stored, texts_as_bytes, word_hashes
+from shoppulse.llm.common import mix, split_words, stored, texts_as_bytes, word_hashes
 
 STATE = 32
 SPELLING_CLASSES = 64
@@ -36,7 +38,8 @@ CLASSES = END_CLASS + 1
 #: The hash of the end token; no word holds a line break.
 END = xxhash.xxh3_64_intdigest(b"\n")
 SHARED_WORDS = 1 << 19
-STRETCH, WINDOW = 64, 16
+WINDOW = 16
+TOKENS_PER_TRAINER = 1 << 20
 TEXTS_AT_ONCE = 512
 TOKENS_PER_FLUSH = 2_000_000
 
@@ -158,32 +161,47 @@ def window_gradients(w: dict[str, np.ndarray], state: np.ndarray, last: np.ndarr
 
 
 class Trainer:
-    """Adam on stretches of classes, window by window."""
+    """Adam on the classes of whole texts, window by window."""
 
     def __init__(self, weights: dict[str, np.ndarray], rate: float):
         self.weights, self.rate, self.steps = {k: v.copy() for k, v in weights.items()}, rate, 0
         self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
         self.square = {k: np.zeros_like(v) for k, v in weights.items()}
 
-    def learn(self, stretches: list[np.ndarray]) -> float:
-        length = max(map(len, stretches))
-        truth = np.zeros((length, len(stretches)), np.int64)
-        real = np.zeros((length, len(stretches)), np.float32)
-        for i, own in enumerate(stretches):
-            truth[:len(own), i], real[:len(own), i] = own, 1
-        last = np.concatenate([np.full((1, len(stretches)), CLASSES), truth[:-1]])
-        state, losses = np.zeros((len(stretches), STATE), np.float32), []
-        for t in range(0, length, WINDOW):
-            loss, grads, state = window_gradients(self.weights, state, last[t:t + WINDOW], truth[t:t + WINDOW], real[t:t + WINDOW])
-            losses.append(loss)
-            self.steps += 1
-            for k, g in grads.items():
-                g = np.clip(g, -1, 1)
-                self.mean[k] += 0.1 * (g - self.mean[k])
-                self.square[k] += 0.01 * (g * g - self.square[k])
-                self.weights[k] -= self.rate * (self.mean[k] / (1 - 0.9 ** self.steps)) / (
-                    np.sqrt(self.square[k] / (1 - 0.99 ** self.steps)) + 1e-8)
-        return float(np.mean(losses))
+    def learn(self, texts: Iterator[np.ndarray], at_once: int) -> int:
+        """Read all texts to their ends, ``at_once`` side by side, and return the number of tokens.
+
+        Where a text has ended, the next one takes its place.  When none are left,
+        steps shrink with the number of tokens, so that the last long texts don't
+        outweigh the others.
+        """
+        own, places, state, seen, most = [], np.empty(0, np.int64), np.empty((0, STATE), np.float32), 0, 0
+        while True:
+            kept = np.array([i for i, text in enumerate(own) if places[i] < len(text)], np.int64)
+            fresh = list(islice(texts, at_once - len(kept)))
+            own = [own[i] for i in kept] + fresh
+            if not own:
+                return seen
+            places = np.append(places[kept], np.zeros(len(fresh), np.int64))
+            state = np.concatenate([state[kept], np.zeros((len(fresh), STATE), np.float32)])
+            truth, real = np.zeros((WINDOW, len(own)), np.int64), np.zeros((WINDOW, len(own)), np.float32)
+            for i, (text, at) in enumerate(zip(own, places)):
+                part = text[at:at + WINDOW]
+                truth[:len(part), i], real[:len(part), i] = part, 1
+            before = np.array([text[at - 1] if at else CLASSES for text, at in zip(own, places)], np.int64)
+            _, grads, state = window_gradients(self.weights, state, np.concatenate([before[None], truth[:-1]]), truth, real)
+            size = int(real.sum())
+            seen, most, places = seen + size, max(most, size), places + WINDOW
+            self.update(grads, self.rate * size / most)
+
+    def update(self, grads: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for k, g in grads.items():
+            g = np.clip(g, -1, 1)
+            self.mean[k] += 0.1 * (g - self.mean[k])
+            self.square[k] += 0.01 * (g * g - self.square[k])
+            self.weights[k] -= rate * (self.mean[k] / (1 - 0.9 ** self.steps)) / (
+                np.sqrt(self.square[k] / (1 - 0.99 ** self.steps)) + 1e-8)
 
 
 def class_log_likelihoods(w: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
@@ -208,46 +226,33 @@ def class_log_likelihoods(w: dict[str, np.ndarray], texts: list[np.ndarray]) ->
 
 
 def train_network(docs: DataFrame, classes: WordClasses, shares: np.ndarray, rounds: int = 2, rate: float = 0.01,
-                  most_trainers: int = 12, batch_size: int = 128) -> dict[str, np.ndarray]:
-    """Average the weights that parallel trainers reach, ``rounds`` times.
-
-    Each document gives ``STRETCH`` tokens from a place that a hash of its text
-    picks, or all of them if it is shorter.
-    """
-    def stretches(batches):
+                  batch_size: int = 128) -> dict[str, np.ndarray]:
+    """Average the weights that parallel trainers reach on whole texts, ``rounds`` times."""
+    def read(batches):
         for batch in batches:
-            rows = []
-            for text in batch.column("text").to_pylist():
-                words = split_words(text)
-                start = xxhash.xxh3_64_intdigest(text or b"") % max(1, len(words) + 2 - STRETCH)
-                own = classes.of(*word_tokens(words[start:start + STRETCH]))
-                rows.append(own[:STRETCH].tobytes())
+            rows = [classes.of(*tokens(text)).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["classes"])
 
-    examples = stored(docs.select("text").mapInArrow(stretches, "classes binary"), "stretches")
-    trainers = max(1, min(most_trainers, count_rows(examples) // 2048))
+    examples = stored(docs.select("text").mapInArrow(read, "classes binary"), "classes")
+    total = examples.agg(F.sum(F.length("classes"))).first()[0] or 0
+    trainers = -(-total // TOKENS_PER_TRAINER) or 1
     weights = new_weights(shares)
     dealt = examples.repartition(trainers, F.xxhash64("classes"), F.rand(3))
     for number in range(rounds):
         def train(batches, start=weights, rate=rate / (1 + 2 * number)):
-            trainer, waiting, seen = Trainer(start, rate), [], 0
-            for batch in batches:
-                for raw in batch.column("classes").to_pylist():
-                    waiting.append(np.frombuffer(raw, np.uint8).astype(np.int64))
-                    if len(waiting) == batch_size:
-                        trainer.learn(waiting)
-                        seen, waiting = seen + batch_size, []
-            if waiting:
-                trainer.learn(waiting)
-                seen += len(waiting)
+            trainer = Trainer(start, rate)
+            seen = trainer.learn((np.frombuffer(raw, np.uint8) for batch in batches for raw in batch.column("classes").to_pylist()), batch_size)
             if seen:
                 flat = np.concatenate([v.ravel() for v in trainer.weights.values()]).astype(np.float32)
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["seen", "weights"])
 
-        reached = dealt.mapInArrow(train, "seen long, weights binary").collect()
-        if not reached:
+        # Stored first, so that the driver holds the weights of few trainers at a time.
+        mean, seen = 0.0, 0
+        for r in stored(dealt.mapInArrow(train, "seen long, weights binary"), "weights").toLocalIterator():
+            seen += r["seen"]
+            mean = mean + (np.frombuffer(r["weights"], np.float32) - mean) * (r["seen"] / seen)
+        if not seen:
             return weights
-        mean = np.average([np.frombuffer(r["weights"], np.float32) for r in reached], axis=0, weights=[r["seen"] for r in reached])
         cuts = np.cumsum([v.size for v in weights.values()])[:-1]
         weights = {k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(weights.items(), np.split(mean, cuts))}
     return weights

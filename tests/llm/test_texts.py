@@ -84,6 +84,13 @@ def test_base_scores_and_held_out_likelihood(spark):
     assert score_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_network_learns_from_whole_texts(spark):
+    """A few long texts are enough to learn which word follows which."""
+    rows = [(i, "yes no " * (2000 + i)) for i in range(12)]
+    got = score_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["score"] > 0.2 * r["base_score"] for r in got)
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(3)
     weights = {k: v.astype(np.float64) + rng.normal(size=v.shape) * 0.1 for k, v in new_weights(np.full(CLASSES, 1 / CLASSES)).items()}
