@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoppulse.llm.common import stored
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of the undirected edges ``a, b``.
 
     The component is the smallest node reachable.  Large-star and small-star
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
              .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     edges = stored(edges, "edges")
     before = None
-    for _ in range(max_rounds):
+    while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break
