@@ -13,6 +13,7 @@ from shoppulse.llm.language_id import language_report
 from shoppulse.llm.language_model import score_report
 from shoppulse.llm.license_scan import scan_licenses
 from shoppulse.llm.near_duplicates import near_duplicate_report
+from shoppulse.llm.neighbour_graph import nearest_neighbours
 from shoppulse.llm.piece_tokenizer import decode_pieces, encode_pieces, load_vocabulary
 from shoppulse.llm.repeated_lines import line_report
 from shoppulse.llm.repeated_passages import passage_report
@@ -55,6 +56,12 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_duplicates(read_table(spark, data_dir, "embeddings"))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of each document with its three best segmentations, and the digest of the text they decode to.
 
