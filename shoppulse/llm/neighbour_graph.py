@@ -38,7 +38,7 @@ LINKS = 40  # links a vector keeps
 MEETING = 64  # vectors introduced to each other at once
 ORDERS = 8  # random orders that give the first links
 PASSED_ON = 12  # new links of a vector that one task reports
-ROUNDS = 6
+ROUNDS = 5
 SETTLED = 0.01  # descent ends when a round renews less than this share of links
 BEAM = 192
 FOLLOWED = 32  # vectors of its beam that a query follows in a round

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.llm.collocations import mine_collocations
 from shoppulse.llm.common import documents
 from shoppulse.llm.contamination import find_benchmark_items
 from shoppulse.llm.language_id import language_report
@@ -36,6 +37,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passage_report(documents(spark, data_dir))
 
 
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two to five words that hold together most."""
+    return mine_collocations(documents(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document."""
     return language_report(documents(spark, data_dir))
