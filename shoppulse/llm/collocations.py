@@ -36,8 +36,8 @@ LEAST = 100
 TOP = 2000
 NUMBERED = 1 << 18
 TILE_BITS = 10
-DENSE = 1 << 16  # pairs that make a tile of 2^20 cells worth a dense array
-BLOCK = 1 << 21
+DENSE = 1 << 15  # pairs that make a tile of 2^20 cells worth a dense array
+BLOCK = 1 << 19  # numbers written or counted at once
 HELD_WORDS = 1 << 20
 SALTS = 64
 
@@ -122,8 +122,8 @@ def _written(arrays):
 
 def _read(batches):
     for batch in batches:
-        for small, ids in zip(*(c.to_pylist() for c in batch.columns)):
-            yield np.frombuffer(ids, np.int32 if small else np.int64).astype(np.int64)
+        for small, ids in zip(*batch.columns):
+            yield np.frombuffer(ids.as_buffer(), np.int32 if small.as_py() else np.int64).astype(np.int64)
 
 
 WRITTEN = "small boolean, ids binary"
