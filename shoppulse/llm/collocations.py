@@ -38,7 +38,7 @@ NUMBERED = 1 << 18
 TILE_BITS = 10
 DENSE = 1 << 15  # pairs that make a tile of 2^20 cells worth a dense array
 BLOCK = 1 << 19  # numbers written or counted at once
-HELD_WORDS = 1 << 20
+HELD_WORDS = 1 << 18
 SALTS = 64
 
 SPARK_SEED = 42  # of Spark's xxhash64, which hashes words in the same way
