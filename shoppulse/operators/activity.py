@@ -11,7 +11,7 @@ input partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FIRST_LAUNCH_COLUMNS = ["mid", "uid", "app_id", "area", "os", "channel", "log_type",
@@ -100,3 +100,20 @@ def approx_hourly_devices(launches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """log_date, log_hour, devices_estimate: distinct devices launching in each hour."""
     return (launches.groupBy("log_date", "log_hour")
                     .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_estimate")))
+
+
+def device_retention(launches: DataFrame) -> DataFrame:
+    """first_date, days_later, new_devices, active_devices, share: who comes back after how many days.
+
+    One shuffle gathers the set of days of each device, which is as small as the
+    range of the log; what follows works on a row for each pair of days.
+    """
+    per_device = launches.groupBy("mid").agg(F.collect_set("log_date").alias("days"))
+    first = F.array_min("days")
+    later = F.datediff(F.to_date(F.col("day")), F.to_date(F.col("first_date")))
+    pairs = (per_device.select(first.alias("first_date"), F.explode("days").alias("day"))
+             .groupBy("first_date", later.alias("days_later")).agg(F.count(F.lit(1)).alias("active_devices")))
+    new = F.first(F.when(F.col("days_later") == 0, F.col("active_devices")), ignorenulls=True).over(
+        Window.partitionBy("first_date").orderBy("days_later").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return pairs.withColumn("new_devices", new).select(
+        "first_date", "days_later", "new_devices", "active_devices", (F.col("active_devices") / F.col("new_devices")).alias("share"))

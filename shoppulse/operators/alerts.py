@@ -144,6 +144,18 @@ def alert_windows(events: DataFrame, veto_event: str | None = VETO_EVENT,
     return _expand(alerting, n, slide_ms).drop("clicked")
 
 
+def alerting_accounts(events: DataFrame, veto_event: str = VETO_EVENT, min_accounts: int = MIN_ACCOUNTS,
+                      window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """mid, uid: the different accounts of each device's alerting windows.
+
+    Taken from the intervals of equal windows, without making the windows.
+    """
+    panes = pane_summaries(events, veto_event, slide_ms).withColumn("evs", F.array().cast("array<struct<ts:long,log_offset:long,event_id:string>>"))
+    states = window_states(panes, _panes_per_window(window_ms, slide_ms))
+    alerting = states.where((F.size("uids") >= min_accounts) & (F.col("veto") == 0))
+    return alerting.select("mid", F.explode("uids").alias("uid")).distinct()
+
+
 def flag_abuse(summary: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Alerting rows of a window summary: enough coupon accounts and no veto."""
     return (summary.where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("clicked"))

@@ -46,6 +46,7 @@ AGE_BANDS = [BAND_UNDER_20, BAND_20_TO_29, BAND_30_UP]
 SECTION_TOTAL = "total"
 SECTION_GENDER = "用户性别占比"
 SECTION_AGE = "用户年龄占比"
+SECTION_DETAIL = "detail"
 
 
 def _with_category_path(sku_info: DataFrame, category_tree: DataFrame) -> DataFrame:
@@ -216,39 +217,88 @@ def daily_search_counts(details: DataFrame, keywords: list[str]) -> DataFrame:
                  F.count_if(F.col("hit") & (age >= 30)).alias("from_30")))
 
 
-def page(found: DataFrame, page_no: int, size: int) -> DataFrame:
+# Up to this many rows a page is the end of a top-k; deeper pages first count rows by key.
+TOP_ROWS = 10_000
+KEY_RANGES = 4096
+
+
+def key_range_of(found: DataFrame, skip: int, size: int, enough: int = TOP_ROWS) -> tuple[DataFrame, int]:
+    """The hits whose order ids lie around the rows ``skip`` to ``skip + size``, and how many rows come before them.
+
+    Rows are counted in equal ranges of order ids, and the ranges that hold the
+    page are divided again until they have few rows or nothing more can be left out.
+    """
+    key, before, held = F.col("order_id").try_cast("bigint"), 0, None
+    while True:
+        low, high = found.agg(F.min(key), F.max(key)).first()
+        width = 1 if low is None else (high - low) // KEY_RANGES + 1
+        # The first range is for hits without a number, which come first.
+        number = F.coalesce(F.floor((key - F.lit(low or 0).cast("decimal(20,0)")) / width).cast("int"), F.lit(-1))
+        counts = sorted(tuple(r) for r in found.groupBy(number.alias("range")).count().collect())
+        wanted, passed = [], before
+        for place, n in counts:
+            if passed + n > skip and passed < skip + size:
+                wanted.append((place, n))
+            elif not wanted:
+                before += n
+            passed += n
+        if not wanted:
+            return found.where("false"), skip
+        found = found.where(number.between(wanted[0][0], wanted[-1][0]))
+        rows = sum(n for _, n in wanted)
+        if rows <= enough or rows == held:
+            return found, before
+        held = rows
+
+
+def page(found: DataFrame, page_no: int, size: int, top_rows: int = TOP_ROWS) -> DataFrame:
     """One page of hits in the total order (order_id, line_id as integers).
 
-    Pages count from 1.  Only the first ``page_no * size`` rows in that order
-    are ever materialized: Spark plans the ordered limit as a per-partition
-    top-k followed by a merge, so the page costs no global sort.
+    Pages count from 1.  Spark plans the ordered limit as a per-partition top-k
+    followed by a merge, so the page costs no global sort.  For a deep page the
+    hits are first narrowed to the range of order ids that holds it, so that only
+    rows near the page move; ``found`` should then be a stored table, as it is read several times.
     """
     if page_no < 1 or size < 1:
         raise ValueError("page and size must be at least 1")
     order = [F.col("order_id").try_cast("bigint"), F.col("line_id").try_cast("bigint"),
              F.col("order_id"), F.col("line_id")]
-    top = found.orderBy(*order).limit(page_no * size)
-    numbered = top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return (numbered.where(F.col("row_no") > F.lit((page_no - 1) * size))
+    skip, before = (page_no - 1) * size, 0
+    if skip + size > top_rows:
+        found, before = key_range_of(found, skip, size, top_rows)
+    top = found.orderBy(*order).limit(skip - before + size)
+    numbered = top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(before))
+    return (numbered.where(F.col("row_no") > F.lit(skip))
                     .select("row_no", "line_id", "order_id", "user_id", "sku_id", "sku_name", "order_amount"))
 
 
 def search_summary(found: DataFrame) -> DataFrame:
-    """section, code, name, value: the hit total, the gender chart and the age chart."""
-    total = hit_count(found).select(F.lit(SECTION_TOTAL).alias("section"), F.lit(SECTION_TOTAL).alias("code"),
-                                    F.lit(SECTION_TOTAL).alias("name"), F.col("total").alias("value"))
-    genders = gender_facet(found).select(F.lit(SECTION_GENDER).alias("section"), F.col("gender").alias("code"),
-                                         F.col("label").alias("name"), F.col("n").alias("value"))
-    bands = age_bands(found).select(F.lit(SECTION_AGE).alias("section"), F.col("band").alias("code"),
-                                    F.col("band").alias("name"), F.col("n").alias("value"))
-    return total.unionByName(genders).unionByName(bands)
-
-
-def sale_search(details: DataFrame, day: str, keyword: str | None,
-                page_no: int = 1, size: int = 10) -> tuple[DataFrame, DataFrame]:
-    """The search endpoint: (summary rows, one page of hits).
-
-    A page past the end has no rows; the summary does not depend on paging.
+    """section, code, name, value: the hit total, the gender chart and the age chart, counted in one pass."""
+    age, gender = F.col("user_age"), F.col("user_gender")
+    band = F.when(age < 20, BAND_UNDER_20).when(age < 30, BAND_20_TO_29).when(age >= 30, BAND_30_UP)
+    counts = (found.select(gender, band.alias("band")).groupingSets([["user_gender"], ["band"], []], "user_gender", "band")
+              .agg(F.grouping_id().alias("set"), F.count(F.lit(1)).alias("value")))
+    row = lambda section, code, name: F.struct(F.lit(section).alias("section"), code.alias("code"), name.alias("name"))
+    label = F.when(gender == FEMALE_CODE, FEMALE_LABEL).otherwise(MALE_LABEL)
+    fixed = lambda section, text: row(section, F.lit(text), F.lit(text))
+    charts = counts.select(
+        F.when((F.col("set") == 1) & gender.isNotNull(), row(SECTION_GENDER, gender, label))
+         .when((F.col("set") == 2) & F.col("band").isNotNull(), row(SECTION_AGE, F.col("band"), F.col("band")))
+         .when(F.col("set") == 3, fixed(SECTION_TOTAL, SECTION_TOTAL)).alias("row"), "value").where(F.col("row").isNotNull())
+    # The total and the age bands are there without any hit as well.
+    always = F.array(fixed(SECTION_TOTAL, SECTION_TOTAL), *[fixed(SECTION_AGE, b) for b in AGE_BANDS])
+    zeros = found.sparkSession.range(1).select(F.explode(always).alias("row"), F.lit(0).cast("long").alias("value"))
+    return charts.union(zeros).groupBy("row").agg(F.sum("value").alias("value")).select("row.*", "value")
+
+
+def search_response(found: DataFrame, page_no: int = 1, size: int = 10) -> DataFrame:
+    """The search endpoint's response: the summary of all hits and one page of them.
+
+    section, code, name, value, order_id, user_id, sku_id, order_amount.  A hit's
+    value is its position among all hits.  A page past the end has no
+    hits, and the summary doesn't depend on the page.
     """
-    found = hits(details, day, keyword)
-    return search_summary(found), page(found, page_no, size)
+    hit = page(found, page_no, size).select(
+        F.lit(SECTION_DETAIL).alias("section"), F.col("line_id").alias("code"), F.col("sku_name").alias("name"),
+        F.col("row_no").alias("value"), "order_id", "user_id", "sku_id", "order_amount")
+    return search_summary(found).unionByName(hit, allowMissingColumns=True)

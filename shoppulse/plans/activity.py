@@ -63,3 +63,8 @@ def approx_dau_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hourly_dau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct devices launching in each hour."""
     return activity.approx_hourly_devices(launches(spark, data_dir))
+
+
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New devices that launch the app again, by the number of days later."""
+    return activity.device_retention(launches(spark, data_dir))

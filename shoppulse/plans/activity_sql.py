@@ -42,3 +42,17 @@ EXACT_DAU_BY_DAY_SQL = DAU_BY_DAY_SQL
 
 EXACT_HOURLY_DEVICES_SQL = "WITH " + LAUNCHES_CTE + """
 SELECT log_date, log_hour, count(DISTINCT mid) AS devices FROM launches GROUP BY log_date, log_hour"""
+
+DEVICE_RETENTION_SQL = "WITH " + LAUNCHES_CTE + """,
+first_day AS (SELECT mid, min(log_date) AS first_date FROM launches GROUP BY mid),
+new AS (SELECT first_date, count(*) AS new_devices FROM first_day GROUP BY first_date)
+SELECT first_date, date_diff('day', first_date::DATE, log_date::DATE)::INTEGER AS days_later, new_devices,
+       count(DISTINCT mid) AS active_devices, count(DISTINCT mid) / new_devices AS share
+FROM launches JOIN first_day USING (mid) JOIN new USING (first_date) GROUP BY first_date, log_date, new_devices"""
+
+# Estimates of rolling ranges are checked against these exact counts within 5%.
+EXACT_ROLLING_DEVICES_SQL = "WITH " + LAUNCHES_CTE + """,
+days AS (SELECT DISTINCT log_date FROM launches)
+SELECT d.log_date, count(DISTINCT l.mid) FILTER (WHERE l.log_date::DATE > d.log_date::DATE - 7) AS active_7_days,
+       count(DISTINCT l.mid) AS active_30_days
+FROM days d JOIN launches l ON l.log_date <= d.log_date AND l.log_date::DATE > d.log_date::DATE - 30 GROUP BY d.log_date"""

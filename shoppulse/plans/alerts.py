@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoppulse.operators import alerts, intake
+from shoppulse.operators import alerts, intake, orders, rings
 from shoppulse.sources import read_table
+from shoppulse.sources.intermediate import stored
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,9 @@ def alerts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_devices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: devices with a coupon-abuse window, the windows, and the accounts involved."""
     return alerts.alert_devices_by_day(alerts.alert_windows(events(spark, data_dir)))
+
+
+def coupon_farm_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coupon-abusing devices grouped by the accounts they share, with what those accounts ordered."""
+    accounts = stored(alerts.alerting_accounts(events(spark, data_dir)), "alerting-accounts")
+    return rings.ring_report(accounts, orders.valid_orders(read_table(spark, data_dir, "change_log", spread=True)))

@@ -2,6 +2,7 @@
 every event copied into each of its 50 windows)."""
 
 from shoppulse.plans.logs_sql import EVENTS_CTE
+from shoppulse.plans.orders_sql import ORDERS_CTE
 
 # Every (device, window) with events and its summary; veto is parameterised.
 def _summary_cte(veto: str) -> str:
@@ -56,3 +57,17 @@ alerting AS (
 SELECT a.alert_date, count(DISTINCT mid) AS devices, count(*) AS windows,
        (SELECT count(DISTINCT u) FROM (SELECT unnest(b.uids) AS u FROM alerting b WHERE b.alert_date = a.alert_date)) AS accounts
 FROM alerting a GROUP BY a.alert_date"""
+
+# All pairs of devices, then everything reachable.
+COUPON_FARM_RINGS_SQL = "WITH RECURSIVE " + _summary_cte("clickItem") + "," + ORDERS_CTE + """,
+used AS MATERIALIZED (SELECT DISTINCT mid, unnest(uids) AS uid FROM windows WHERE len(uids) >= 3 AND NOT clicked),
+links AS MATERIALIZED (
+  SELECT a.mid AS a, b.mid AS b FROM used a JOIN used b USING (uid) GROUP BY a.mid, b.mid HAVING count(*) >= 3
+), reach(a, b) AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a
+), ring AS (SELECT a AS mid, min(b) AS ring FROM reach GROUP BY a
+), ring_accounts AS (SELECT DISTINCT ring, uid FROM used JOIN ring USING (mid)
+), spent AS (
+  SELECT ring, count(DISTINCT uid) AS accounts, count(o.id) AS orders, coalesce(sum(o.total_amount), 0)::DECIMAL(20,2) AS order_amount
+  FROM ring_accounts LEFT JOIN orders o ON o.user_id = uid GROUP BY ring
+)
+SELECT mid, ring, count(*) OVER (PARTITION BY ring) AS devices, accounts, orders, order_amount FROM ring JOIN spent USING (ring)"""

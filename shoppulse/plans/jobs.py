@@ -18,8 +18,11 @@ from shoppulse.session import fresh_job_dir
 from shoppulse.sources import read_table
 from shoppulse.streaming.activity_jobs import FirstLaunchJob
 from shoppulse.streaming.alert_jobs import AlertJob, append_documents
+from shoppulse.streaming.dashboard_jobs import DashboardJob
 from shoppulse.streaming.intake_jobs import ChangeRouterJob, CollectorJob, archive_by_day
+from shoppulse.streaming.mirror_jobs import OrderMirrorJob
 from shoppulse.streaming.order_jobs import OrderJob
+from shoppulse.streaming.range_jobs import DeviceSketchJob
 from shoppulse.streaming.sale_jobs import SaleDetailJob
 from shoppulse.streaming.sources import app_log_stream, change_log_stream
 
@@ -120,3 +123,24 @@ def stream_sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
                         read_table(spark, data_dir, "category_tree"))
     job.run_available(change_log_stream(spark, data_dir))
     return job.table()
+
+
+def mirror_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply inserts, updates and deletes from the change stream; the current order table, contacts masked."""
+    job = OrderMirrorJob(spark, fresh_job_dir(spark, "order-mirror"))
+    job.run_available(change_log_stream(spark, data_dir))
+    return job.table()
+
+
+def live_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active devices, new devices and order amount of each day, kept current from both streams."""
+    job = DashboardJob(spark, fresh_job_dir(spark, "dashboard"))
+    job.run_available(app_log_stream(spark, data_dir), change_log_stream(spark, data_dir))
+    return job.totals()
+
+
+def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices active in the week and the month up to each day, estimated from stored daily summaries."""
+    job = DeviceSketchJob(spark, fresh_job_dir(spark, "device-sketches"))
+    job.run_available(app_log_stream(spark, data_dir))
+    return job.active_devices()

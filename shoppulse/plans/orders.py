@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoppulse.operators import changes, orders
+from shoppulse.operators import changes, order_changes, orders
 from shoppulse.plans.params import REPORT_DAY
 from shoppulse.sources import read_table
 
@@ -89,3 +89,8 @@ def province_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and amount per province, with its name."""
     return orders.province_sales(orders.valid_orders(change_log(spark, data_dir)),
                                  read_table(spark, data_dir, "provinces"))
+
+
+def order_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per creation day and current status, and how many of them were deleted."""
+    return order_changes.status_by_day(change_log(spark, data_dir))

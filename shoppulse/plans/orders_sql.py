@@ -138,3 +138,35 @@ SELECT * EXCLUDE (entry_id, commit_ts, consignee, consignee_tel) REPLACE (id AS
        CASE WHEN consignee IS NULL THEN NULL ELSE substr(consignee, 1, 1) || '**' END AS consignee,
        regexp_replace(consignee_tel, '(\\d{3})\\d{4}(\\d{4})', '\\1****\\2', 'g') AS consignee_tel
 FROM orders"""
+
+_CHANGES_CTE = """
+changes AS (
+  SELECT *, json_extract_string(image, '$.id') AS id FROM (
+    SELECT entry_id, event_type, unnest(rows) AS image, generate_subscripts(rows, 1) AS row_no FROM change_log
+    WHERE database_name = 'mall_live' AND table_name = 'order_info' AND entry_type = 'ROWDATA'
+      AND event_type IN ('INSERT', 'UPDATE', 'DELETE'))
+)"""
+
+MIRROR_ORDERS_SQL = "WITH " + _CHANGES_CTE + """,
+last AS (
+  SELECT * FROM changes WHERE id <> ''
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY entry_id DESC, row_no DESC) = 1
+)
+SELECT id, substr(json_extract_string(image, '$.consignee'), 1, 1) || '**' AS consignee,
+       regexp_replace(json_extract_string(image, '$.consignee_tel'), '(\\d{3})\\d{4}(\\d{4})', '\\1****\\2', 'g') AS consignee_tel,
+""" + "".join(f"       json_extract_string(image, '$.{key}') AS {key},\n" for key in (
+    "total_amount", "order_status", "user_id", "payment_way", "delivery_address", "order_comment", "out_trade_no", "trade_body",
+    "create_time", "operate_time", "expire_time", "tracking_no", "parent_order_id", "img_url", "province_id")) + """
+       entry_id
+FROM last WHERE event_type <> 'DELETE'"""
+
+ORDER_STATUS_BY_DAY_SQL = "WITH " + ORDERS_CTE + "," + _CHANGES_CTE + """,
+status AS (
+  SELECT id, json_extract_string(image, '$.order_status') AS status FROM changes WHERE event_type <> 'DELETE'
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY entry_id DESC, row_no DESC) = 1
+), last AS (
+  SELECT id, event_type FROM changes QUALIFY row_number() OVER (PARTITION BY id ORDER BY entry_id DESC, row_no DESC) = 1
+)
+SELECT create_date, status AS order_status, count(*) AS orders, sum(total_amount)::DECIMAL(20,2) AS order_amount,
+       count(*) FILTER (WHERE event_type = 'DELETE') AS deleted
+FROM orders JOIN status USING (id) JOIN last USING (id) GROUP BY create_date, status"""

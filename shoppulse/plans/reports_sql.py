@@ -43,3 +43,14 @@ UNION ALL
 SELECT 'order_amount', json_object(
          'today', coalesce((SELECT json_group_object(hour, v) FROM amt WHERE day = '{REPORT_DAY}'), '{{}}'::JSON),
          'yesterday', coalesce((SELECT json_group_object(hour, v) FROM amt WHERE day = '{_PREV}'), '{{}}'::JSON))::VARCHAR"""
+
+LIVE_DASHBOARD_TOTALS_SQL = "WITH " + FIRSTS_CTE + "," + ORDERS_CTE + """,
+first_day AS (SELECT mid, min(log_date) AS day FROM firsts GROUP BY mid),
+parts AS (
+  SELECT log_date AS day, count(*) AS dau, 0 AS new_mid, 0 AS orders, 0.00 AS amount FROM firsts GROUP BY log_date
+  UNION ALL SELECT day, 0, count(*), 0, 0 FROM first_day GROUP BY day
+  UNION ALL SELECT create_date, 0, 0, count(*), sum(total_amount) FROM orders GROUP BY create_date
+)
+SELECT day, sum(dau)::BIGINT AS dau, sum(new_mid)::BIGINT AS new_mid, sum(orders)::BIGINT AS orders,
+       sum(amount)::DECIMAL(20,2) AS order_amount
+FROM parts GROUP BY day"""

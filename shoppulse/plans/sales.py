@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoppulse.operators import orders, sales
+from shoppulse.operators import funnel, intake, orders, sales
 from shoppulse.plans.params import ANY_KEYWORD, REPORT_DAY, SEARCH_KEYWORD
 from shoppulse.sources import read_table
+from shoppulse.sources.intermediate import stored
 
 
 def sku_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,16 +85,21 @@ def sale_page(spark: SparkSession, data_dir: str, day: str = REPORT_DAY,
 
 def sale_search(spark: SparkSession, data_dir: str, day: str = REPORT_DAY,
                 keyword: str = SEARCH_KEYWORD, page_no: int = 1, size: int = 10) -> DataFrame:
-    """The search endpoint's summary rows (total, gender chart, age chart).
+    """The search endpoint's response: hit total, gender and age charts, and one page of hits.
 
-    ``sale_search_page`` returns the matching page of hits.
+    The hits are stored once, then counted and paged from there.
     """
-    summary, _ = sales.sale_search(sale_details(spark, data_dir), day, keyword, page_no, size)
-    return summary
+    return sales.search_response(stored(_hits(spark, data_dir, day, keyword), "search-hits"), page_no, size)
 
 
 def sale_search_page(spark: SparkSession, data_dir: str, day: str = REPORT_DAY,
                      keyword: str = SEARCH_KEYWORD, page_no: int = 1, size: int = 10) -> DataFrame:
-    """The page of hits the search endpoint returns with its summary."""
-    _, hits_page = sales.sale_search(sale_details(spark, data_dir), day, keyword, page_no, size)
-    return hits_page
+    """The page of hits that the search endpoint returns, on its own."""
+    return sales.page(_hits(spark, data_dir, day, keyword), page_no, size)
+
+
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that clicked each product, then added it to the cart, then ordered it."""
+    events = intake.decode_events(read_table(spark, data_dir, "app_logs", spread=True), dedupe=False)
+    changes = read_table(spark, data_dir, "change_log", spread=True)
+    return funnel.product_funnel(events, orders.decode_lines(changes), orders.valid_orders(changes))

@@ -1,5 +1,6 @@
 """DuckDB SQL stating what the sale-detail and sale-search queries return."""
 
+from shoppulse.plans.logs_sql import EVENTS_CTE
 from shoppulse.plans.orders_sql import LINES_CTE, ORDERS_CTE
 from shoppulse.plans.params import ANY_KEYWORD, DAILY_KEYWORDS, REPORT_DAY, SEARCH_KEYWORD
 
@@ -102,10 +103,16 @@ numbered AS (
 SELECT row_no, line_id, order_id, user_id, sku_id, sku_name, order_amount FROM numbered
 WHERE row_no BETWEEN 21 AND 40"""
 
-SALE_SEARCH_SQL = "WITH " + _hits_cte(SEARCH_KEYWORD) + _BANDS + """
-SELECT 'total' AS section, 'total' AS code, 'total' AS name, count(*) AS value FROM hits
-UNION ALL SELECT '用户性别占比', gender, label, n FROM genders
-UNION ALL SELECT '用户年龄占比', band, band, n FROM bands"""
+SALE_SEARCH_SQL = "WITH " + _hits_cte(SEARCH_KEYWORD) + _BANDS + """,
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY order_id::BIGINT, line_id::BIGINT) AS row_no FROM hits
+), summary AS (
+  SELECT 'total' AS section, 'total' AS code, 'total' AS name, count(*) AS value FROM hits
+  UNION ALL SELECT '用户性别占比', gender, label, n FROM genders
+  UNION ALL SELECT '用户年龄占比', band, band, n FROM bands
+)
+SELECT *, NULL AS order_id, NULL AS user_id, NULL AS sku_id, NULL AS order_amount FROM summary
+UNION ALL SELECT 'detail', line_id, sku_name, row_no, order_id, user_id, sku_id, order_amount FROM numbered WHERE row_no <= 10"""
 
 # Streamed sale details: a line pairs with its order only when the commit times
 # of the entries holding their winning images are at most 30 seconds apart.
@@ -134,3 +141,18 @@ SELECT dt, keyword, count(*) FILTER (WHERE hit) AS total,
        count(*) FILTER (WHERE hit AND user_age BETWEEN 20 AND 29) AS from_20_to_29,
        count(*) FILTER (WHERE hit AND user_age >= 30) AS from_30
 FROM tried GROUP BY dt, keyword"""
+
+PRODUCT_FUNNEL_SQL = "WITH " + EVENTS_CTE + "," + ORDERS_CTE + "," + LINES_CTE + """,
+named AS (SELECT * FROM events WHERE item_id <> '' AND uid <> ''),
+clicks AS (SELECT item_id, uid, min(ts) AS click FROM named WHERE event_id = 'clickItem' GROUP BY ALL),
+carts AS (
+  SELECT item_id, uid, arg_min(n.log_date, n.ts) AS cart_day FROM named n JOIN clicks c USING (item_id, uid)
+  WHERE event_id = 'addCart' AND n.ts >= c.click GROUP BY ALL
+), bought AS (
+  SELECT DISTINCT item_id, uid FROM carts
+  JOIN lines ON sku_id = item_id JOIN orders o ON o.id = order_id AND o.user_id = uid WHERE o.create_date >= cart_day
+)
+SELECT item_id, count(*) AS clicked,
+       count(*) FILTER (WHERE (item_id, uid) IN (SELECT (item_id, uid) FROM carts)) AS added,
+       count(*) FILTER (WHERE (item_id, uid) IN (SELECT (item_id, uid) FROM bought)) AS ordered
+FROM clicks GROUP BY item_id"""

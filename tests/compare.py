@@ -31,7 +31,7 @@ def _norm(v, json_text: bool):
             v = v.replace(tzinfo=dt.timezone.utc)
         return round(v.timestamp() * 1000)
     if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01"))) if v == v.to_integral_value() or True else str(v)
+        return v.normalize()
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, (list, tuple)):

@@ -74,13 +74,30 @@ def test_bands_paging_and_summary(spark):
     assert S.hit_count(none).collect()[0].total == 0
     assert S.page(found, 3, 2).collect()[0].row_no == 5
     assert S.page(found, 4, 2).count() == 0
-    summary, pg = S.sale_search(df, "2026-05-18", "red", 9, 10)
-    assert pg.count() == 0
-    got = {(r.section, r.code): r.value for r in summary.collect()}
-    assert got[("total", "total")] == 5 and got[("用户性别占比", "f")] == 1 and got[("用户性别占比", "M")] == 2
+    got = {(r.section, r.code): r.value for r in S.search_response(found, 9, 10).collect()}
+    assert got == {("total", "total"): 5, ("用户性别占比", "F"): 1, ("用户性别占比", "f"): 1, ("用户性别占比", "M"): 2,
+                   ("用户年龄占比", "20岁以下"): 1, ("用户年龄占比", "20岁到30岁"): 2, ("用户年龄占比", "30岁及以上"): 1}
+    second = [(r.code, r.value, r.order_id) for r in S.search_response(found, 2, 2).where("section = 'detail'").collect()]
+    assert second == [("2", 3, "102"), ("3", 4, "103")]
+    assert sorted(r.value for r in S.search_response(none).collect()) == [0, 0, 0, 0]
     with pytest.raises(ValueError):
         S.page(found, 0, 10)
     shares = {(r.facet, r.name): r.share for r in S.facet_share(S.gender_facet(found), S.age_bands(found)).collect()}
     assert abs(sum(v for (f, _), v in shares.items() if f == "gender") - 100) < 1e-9
     empty = S.facet_share(S.gender_facet(none), S.age_bands(none)).collect()
     assert all(r.share is None for r in empty)
+
+
+def test_deep_pages_equal_the_whole_order(spark):
+    # Invented hits: gaps between order ids, one order with many lines, one without a number.
+    ids = [str(i * i * 1000) for i in range(20)] + ["77"] * 12 + ["none"]
+    rows = [(str(i), o, "1", "9", "red widget") for i, o in enumerate(ids)]
+    df = (spark.createDataFrame(rows, "line_id string, order_id string, user_id string, sku_id string, sku_name string")
+          .withColumn("order_amount", F.lit(1).cast("decimal(20,2)")))
+    want = [l for l, *_ in sorted(rows, key=lambda r: (-1 if r[1] == "none" else int(r[1]), int(r[0])))]
+    got = []
+    for number in range(1, 7):
+        found = S.page(df, number, 7, top_rows=3).collect()
+        assert [r.row_no for r in found] == list(range(len(got) + 1, len(got) + len(found) + 1))
+        got += [r.line_id for r in found]
+    assert got == want
