@@ -12,18 +12,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.common import documents, stored
+from shoppulse.llm.common import documents
 from shoppulse.llm.contamination import find_benchmark_items
 from shoppulse.llm.language_id import identify, train
 from shoppulse.llm.near_duplicates import near_duplicates
 from shoppulse.llm.piece_tokenizer import encode_pieces, load_vocabulary
 from shoppulse.llm.repeated_lines import drop_repeated_lines
+from shoppulse.sources.intermediate import stored
 from shoppulse.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language can't be told."""
-    return identify(docs, train(docs)).where("accepted").select(*docs.columns)
+    """Drop documents without letters and those whose language can't be told.
+
+    Without any document that names its language nothing can be judged, and all stay.
+    """
+    model = train(docs)
+    return identify(docs, model).where("accepted").select(*docs.columns) if model else docs
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
