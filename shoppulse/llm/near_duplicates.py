@@ -24,12 +24,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.common import (SLICE_BYTES, assemble, count_rows, merged_sketch, mix, power_of_two,
-                                  split_words, stored, texts_as_bytes, word_hashes)
-from shoppulse.llm.components import connected_components
+from shoppulse.llm.common import (SLICE_BYTES, assemble, count_rows, merged_sketch, mix,
+                                  power_of_two, split_words, texts_as_bytes, word_hashes)
+from shoppulse.operators.components import connected_components
+from shoppulse.sources.intermediate import stored
 
 SKETCH = 64
 LISTS = 12
@@ -104,27 +105,13 @@ def listed_pairs(reps: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(docs)],
                                                  ["key", "doc"])
 
-    def pair(batches):
-        key, pivots, seen = None, [], set()
-        for batch in batches:
-            left, right = [], []
-            for k, doc in zip(batch.column("key").to_pylist(), batch.column("doc").to_pylist()):
-                if k != key:
-                    key, pivots = k, []
-                for p in pivots:
-                    if (doc, p) not in seen:
-                        seen.add((doc, p))
-                        left.append(doc)
-                        right.append(p)
-                if len(pivots) < PIVOTS:
-                    pivots.append(doc)
-                if len(seen) > 200_000:
-                    seen.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["doc", "pivot"])
-
     lists = reps.select("doc_id", "sketch").mapInArrow(file, "key long, doc long")
-    lists = lists.withColumn("rank", F.xxhash64("doc")).repartition("key").sortWithinPartitions("key", "rank", "doc")
-    return lists.select("key", "doc").mapInArrow(pair, "doc long, pivot long").distinct()
+    lists = lists.withColumn("place", F.struct(F.xxhash64("doc").alias("rank"), "doc"))
+    # Ranked before the shuffle, so a very common key sends few rows, and a join that Spark can split brings them to the others.
+    number = F.row_number().over(Window.partitionBy("key").orderBy("place"))
+    pivots = lists.withColumn("number", number).where(F.col("number") <= PIVOTS).select("key", F.col("place").alias("pivot_place"))
+    return (lists.join(pivots, "key").where("place > pivot_place")
+            .select("doc", F.col("pivot_place.doc").alias("pivot")).distinct())
 
 
 def id_filter(ids: DataFrame) -> np.ndarray:
@@ -381,7 +368,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     joined = connected_components(links_across(members, percent))
     named = labelled.join(joined, F.col("label") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "label").alias("component_id"))
-    return (all_docs.drop("sketch").join(named, "digest", "left")
+    digest = F.when(F.col("doc_id").isNotNull(), F.col("digest"))
+    return (all_docs.select("doc_id", "n_shingles", digest.alias("digest")).join(named, "digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
