@@ -29,7 +29,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.common import discard, mix, stored
+from shoppulse.llm.common import mix
+from shoppulse.sources.intermediate import discard, stored
 
 LONGEST = 5
 LEAST = 100

@@ -11,14 +11,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.session import fresh_job_dir
 from shoppulse.sources.tables import read_table
 
 SLICE_BYTES = 1 << 16
 
-# Folders that this process has written, the only ones it may delete.
-_written: set[str] = set()
-
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -29,23 +25,6 @@ def texts_as_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("binary").alias("text"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back, which cuts its lineage."""
-    path = fresh_job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    _written.add(path.rsplit("/", 1)[1])
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def discard(table: DataFrame) -> None:
-    """Delete the files of a table that ``stored`` returned, once nothing reads it any more."""
-    jvm = table.sparkSession._jvm
-    for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
-        if folder.rsplit("/", 1)[1] in _written:
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-
-
 def split_words(text: bytes | None, lower: bool = True) -> list[bytes]:
     """Runs of anything but ASCII white space; ``bytes.lower`` changes only A-Z."""
     if not text:

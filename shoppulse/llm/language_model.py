@@ -28,7 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.common import mix, split_words, stored, texts_as_bytes, word_hashes
+from shoppulse.llm.common import mix, split_words, texts_as_bytes, word_hashes
+from shoppulse.sources.intermediate import stored
 
 STATE = 32
 SPELLING_CLASSES = 64

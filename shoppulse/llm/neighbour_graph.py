@@ -32,7 +32,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.common import discard, stored
+from shoppulse.sources.intermediate import discard, stored
+
 
 LINKS = 40  # links a vector keeps
 MEETING = 64  # vectors introduced to each other at once

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.common import count_rows, stored
-from shoppulse.llm.components import connected_components
+from shoppulse.llm.common import count_rows
+from shoppulse.operators.components import connected_components
+from shoppulse.sources.intermediate import stored
 
 COLLISIONS = 3
 RECALL = 0.9995
