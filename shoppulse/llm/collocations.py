@@ -118,16 +118,18 @@ def _written(arrays):
     for block in _blocks(arrays):
         small = not len(block) or block.max() < 1 << 31
         data = block.astype(np.int32 if small else np.int64).tobytes()
-        yield pa.RecordBatch.from_pydict({"small": [small], "ids": pa.array([data], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"small": [small], "size": pa.array([len(data)], pa.int32()),
+                                          "ids": pa.array([pa.compress(data, "zstd", asbytes=True)], pa.binary())})
 
 
 def _read(batches):
     for batch in batches:
-        for small, ids in zip(*batch.columns):
-            yield np.frombuffer(ids.as_buffer(), np.int32 if small.as_py() else np.int64).astype(np.int64)
+        for small, size, ids in zip(*batch.columns):
+            data = pa.decompress(ids.as_buffer(), size.as_py(), "zstd")
+            yield np.frombuffer(data, np.int32 if small.as_py() else np.int64).astype(np.int64)
 
 
-WRITTEN = "small boolean, ids binary"
+WRITTEN = "small boolean, size int, ids binary"  # compressed, as Arrow hands a task all its blocks at once
 
 
 def write_in_numbers(texts: DataFrame, numbers: Numbers) -> DataFrame:
@@ -200,9 +202,9 @@ def count_pairs(written: DataFrame) -> DataFrame:
         for ids in _blocks(_read(batches)):
             _, a, b = _neighbours(ids)
             held += count_block(a, b)
-            if sum(p.shape[1] for p in held) > 2 * BLOCK:
+            if sum(p.shape[1] for p in held) > BLOCK:
                 held = [_sum_equal(held)]
-                if held[0].shape[1] > BLOCK:
+                if held[0].shape[1] > BLOCK // 2:
                     yield from emit(held.pop())
         if held:
             yield from emit(_sum_equal(held))
