@@ -1,9 +1,8 @@
 """Order job: inserted order images to a masked order table and live revenue.
 
 Per micro-batch, the winning image of each order id is compared with the
-stored current version of that id (a semi-join of the version store with the
-batch's ids; version files are sorted by id, so Parquet statistics skip most
-row groups).
+stored current version of that id, by a semi-join of the version store with the
+batch's ids, which reads the id column of all stored versions.
 A newer image becomes the current version; its masked row is written to the
 order table (partitioned by ``create_date``), an invalid one to the
 quarantine, and revenue deltas retract the old version and add the new one,
@@ -98,7 +97,7 @@ class OrderJob:
         return current.where("valid").select(*orders.ORDER_COLUMNS)
 
     def table_on(self, day: str) -> DataFrame:
-        """Stored orders created on one day; only that day's folder is read.
+        """Stored orders created on one day; of the order table only that day's folder is read.
 
         An order is kept when its current version (over all folders) lies in
         this day, so an order whose latest image moved to another day is not
