@@ -1,10 +1,12 @@
 """Log-likelihood of documents under a gated recurrent language model.
 
-The output is factored: the network predicts the class of the next word, and the
-word's share within its class comes from counts over all learning documents.
-The most frequent words are classes of their own; all others are classed by
-their first two bytes, so an unseen word has a class as well.  Within a class,
-absolute discounting leaves room for unseen words, and all shares add up to one.
+The output is factored: from its state, the network predicts the group of the next
+token and then the token's class within that group, so that a step costs two
+small softmaxes.  The most frequent words are classes of their own; all others
+are classed by their first two bytes, so an unseen word has a class as well.
+Among the words of such a class, shares come from counts over all learning
+documents; absolute discounting leaves room for unseen words, and all shares add
+up to one.
 
 * Counts: words are hashed and counted per task, then summed by Spark.
 * Network: it reads every learning document from start to end.  In each round,
@@ -33,9 +35,11 @@ from shoppulse.sources.intermediate import stored
 
 STATE = 32
 SPELLING_CLASSES = 64
-FREQUENT_CLASSES = 64
+FREQUENT_CLASSES = 79
 END_CLASS = SPELLING_CLASSES + FREQUENT_CLASSES
 CLASSES = END_CLASS + 1
+#: Classes are numbered so that each run of this many is a group, and there are as many groups.
+GROUP = 12
 #: The hash of the end token; no word holds a line break.
 END = xxhash.xxh3_64_intdigest(b"\n")
 SHARED_WORDS = 1 << 19
@@ -101,11 +105,15 @@ def new_weights(class_shares: np.ndarray, seed: int = 11) -> dict[str, np.ndarra
     rng = np.random.default_rng(seed)
     normal = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
     return {"input": normal(CLASSES + 1, 3 * STATE), "gates": normal(STATE, 2 * STATE), "memory": normal(STATE, STATE),
-            "output": normal(STATE, CLASSES) * np.float32(0.1), "bias": np.log(class_shares + 1e-7).astype(np.float32)}
+            "output": normal(STATE, GROUP + CLASSES) * np.float32(0.1),
+            "bias": np.log(np.append(class_shares.reshape(GROUP, GROUP).sum(axis=1), class_shares) + 1e-7).astype(np.float32)}
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.tanh(x * 0.5)
+    x += 1
+    x *= 0.5
+    return x
 
 
 def step(w: dict[str, np.ndarray], state: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -117,9 +125,20 @@ def step(w: dict[str, np.ndarray], state: np.ndarray, last: np.ndarray) -> tuple
     return state + update * (fresh - state), reset, update, fresh
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def choices(w: dict[str, np.ndarray], states: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both softmaxes of each row before scaling, their sums, and the log probability of ``truth``.
+
+    The first softmax is over the groups, the second over the classes of the true group.
+    """
+    scores = states @ w["output"]
+    scores += w["bias"]
+    rows, group = np.arange(len(truth)), truth // GROUP
+    both = np.stack([scores[:, :GROUP], scores.reshape(-1, GROUP + 1, GROUP)[rows, group + 1]], axis=1)
+    chosen = both[rows, 0, group] + both[rows, 1, truth % GROUP]
+    # States lie between -1 and 1, so the exponentials can't overflow.
+    np.exp(both, out=both)
+    whole = both @ np.ones(GROUP, both.dtype)
+    return both, whole, chosen - np.log(whole[:, 0] * whole[:, 1])
 
 
 def window_gradients(w: dict[str, np.ndarray], state: np.ndarray, last: np.ndarray, truth: np.ndarray,
@@ -135,16 +154,21 @@ def window_gradients(w: dict[str, np.ndarray], state: np.ndarray, last: np.ndarr
         states.append(now)
         parts.append(part)
     after = np.stack(states[1:])
-    logs = log_softmax(after @ w["output"] + w["bias"])
-    weight = real / max(1.0, real.sum())
-    rows, columns = np.indices(truth.shape)
-    loss = -float((logs[rows, columns, truth] * weight).sum())
-    error = np.exp(logs) * weight[..., None]
-    error[rows, columns, truth] -= weight
+    flat, true = after.reshape(-1, STATE), truth.ravel()
+    weight = (real / max(1.0, real.sum())).ravel()
+    both, whole, logs = choices(w, flat, true)
+    loss = -float((logs * weight).sum())
+    both *= (weight[:, None] / whole)[..., None]
+    rows, group = np.arange(len(true)), true // GROUP
+    both[rows, 0, group] -= weight
+    both[rows, 1, true % GROUP] -= weight
+    error = np.zeros((len(true), GROUP + CLASSES), both.dtype)
+    error[:, :GROUP] = both[:, 0]
+    error.reshape(-1, GROUP + 1, GROUP)[rows, group + 1] = both[:, 1]
     grads = {k: np.zeros_like(v) for k, v in w.items()}
-    grads["output"] = np.einsum("tbs,tbc->sc", after, error, optimize=True)
-    grads["bias"] = error.sum(axis=(0, 1))
-    back = error @ w["output"].T
+    grads["output"] = flat.T @ error
+    grads["bias"] = np.ones(len(true), error.dtype) @ error
+    back = (error @ w["output"].T).reshape(after.shape)
     carry, given = np.zeros_like(state), np.empty((*last.shape, 3 * STATE), state.dtype)
     for t in range(len(last) - 1, -1, -1):
         before, (reset, update, fresh) = states[t], parts[t]
@@ -152,12 +176,15 @@ def window_gradients(w: dict[str, np.ndarray], state: np.ndarray, last: np.ndarr
         d_fresh = carry * update * (1 - fresh ** 2)
         d_mixed = d_fresh @ w["memory"].T
         d_gates = np.concatenate([d_mixed * before * reset * (1 - reset), carry * (fresh - before) * update * (1 - update)], axis=1)
-        grads["memory"] += (reset * before).T @ d_fresh
-        grads["gates"] += before.T @ d_gates
         given[t] = np.concatenate([d_gates, d_fresh], axis=1)
         carry = carry * (1 - update) + d_mixed * reset + d_gates @ w["gates"].T
-    read = (last.ravel() == np.arange(CLASSES + 1)[:, None]).astype(state.dtype)
-    grads["input"] = read @ given.reshape(-1, 3 * STATE)
+    given, before = given.reshape(-1, 3 * STATE), np.stack(states[:-1]).reshape(-1, STATE)
+    grads["gates"] = before.T @ given[:, :2 * STATE]
+    grads["memory"] = (np.concatenate([part[0] for part in parts]) * before).T @ given[:, 2 * STATE:]
+    order = np.argsort(last.ravel(), kind="stable")
+    read = last.ravel()[order]
+    first = np.flatnonzero(np.append(True, read[1:] != read[:-1]))
+    grads["input"][read[first]] = np.add.reduceat(given[order], first, axis=0)
     return loss, grads, states[-1]
 
 
@@ -220,8 +247,7 @@ def class_log_likelihoods(w: dict[str, np.ndarray], texts: list[np.ndarray]) ->
             active = np.searchsorted(-lengths, -t, side="left")
             state = step(w, state[:active], last[:active])[0]
             last = flat[starts[:active] + t]
-            scores = state @ w["output"] + w["bias"]
-            total[:active] += scores[np.arange(active), last] - np.log(np.exp(scores).sum(axis=1))
+            total[:active] += choices(w, state, last)[2]
         out[group] = total
     return out
 
@@ -261,6 +287,18 @@ def train_network(docs: DataFrame, classes: WordClasses, shares: np.ndarray, rou
 
 # --- scores ------------------------------------------------------------------
 
+def least_shared_count(counts: DataFrame) -> int:
+    """A count that at most ``SHARED_WORDS`` words reach, found from a histogram of the counts' logarithms."""
+    step = F.floor(F.log2("n") * 8).cast("int")
+    reached, least = 0, 1 << 62
+    for r in counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).collect():
+        reached += r["words"]
+        if reached > SHARED_WORDS:
+            break
+        least = r["n"]
+    return least
+
+
 def score_documents(docs: DataFrame, learning: DataFrame) -> DataFrame:
     """Score every text of ``docs`` with a model of the texts of ``learning``.
 
@@ -274,8 +312,10 @@ def score_documents(docs: DataFrame, learning: DataFrame) -> DataFrame:
     totals = counts.agg(F.sum("n"), F.count(F.lit(1)), F.sum((F.col("n") == 1).cast("long")),
                         F.sum((F.col("n") == 2).cast("long"))).first()
     n, v, once, twice = (int(x or 0) for x in totals)
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).select("word", "n").toArrow()
+    top = counts.where(F.col("n") >= least_shared_count(counts)).select("word", "n").toArrow()
     words, word_n = top["word"].to_numpy().astype(np.int64).view(np.uint64), top["n"].to_numpy().astype(np.float64)
+    order = np.lexsort([words, -word_n])
+    words, word_n = words[order], word_n[order]
     classes = WordClasses(np.sort(words[words != np.uint64(END)][:FREQUENT_CLASSES]))
 
     # Words and tokens of each class; frequent words leave the class of their spelling.

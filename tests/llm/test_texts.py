@@ -16,7 +16,7 @@ import pytest
 import corpus_pipeline
 from shoppulse.llm.contamination import find_benchmark_items
 from shoppulse.llm.language_id import fit, language_report, logits, softmax
-from shoppulse.llm.language_model import (CLASSES, STATE, class_log_likelihoods, new_weights, score_report,
+from shoppulse.llm.language_model import (CLASSES, STATE, Trainer, class_log_likelihoods, new_weights, score_report,
                                           window_gradients)
 from shoppulse.llm.license_scan import scan_licenses
 from shoppulse.llm.warc_derivatives import build_record, derive_records, parse_records, read_responses
@@ -91,6 +91,30 @@ def test_network_learns_from_whole_texts(spark):
     assert all(r["score"] > 0.2 * r["base_score"] for r in got)
 
 
+def test_context_beats_constant_class_shares():
+    """On texts not learned from, the network gains on fixed shares of the classes."""
+    rng = np.random.default_rng(8)
+
+    def text() -> np.ndarray:  # a made-up language: each class is mostly followed by the next one
+        jumps = np.where(rng.random(rng.integers(20, 200)) < 0.8, 1, rng.integers(0, 30, 1))
+        return (np.cumsum(jumps) % 30).astype(np.uint8)
+
+    learned, held_out = [text() for _ in range(600)], [text() for _ in range(50)]
+    shares = (np.bincount(np.concatenate(learned), minlength=CLASSES) + 0.5) / (sum(map(len, learned)) + 0.5 * CLASSES)
+    trainer = Trainer(new_weights(shares), 0.01)
+    trainer.learn(iter(learned), 64)
+    constant = sum(np.log(shares[x]).sum() for x in held_out)
+    assert class_log_likelihoods(trainer.weights, held_out).sum() > 0.8 * constant
+
+
+def test_probabilities_of_all_classes_add_up():
+    rng = np.random.default_rng(9)
+    weights = {k: v + rng.normal(size=v.shape).astype(np.float32) for k, v in new_weights(np.full(CLASSES, 1 / CLASSES)).items()}
+    texts = [np.array([3, i], np.uint8) for i in range(CLASSES)]
+    first = class_log_likelihoods(weights, [np.array([3], np.uint8)])[0]
+    assert math.isclose(np.exp(class_log_likelihoods(weights, texts) - first).sum(), 1, rel_tol=1e-4)
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(3)
     weights = {k: v.astype(np.float64) + rng.normal(size=v.shape) * 0.1 for k, v in new_weights(np.full(CLASSES, 1 / CLASSES)).items()}
