@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoppulse.operators import changes, order_changes, orders
+from shoppulse.operators import changes, order_changes, order_checks, orders
 from shoppulse.plans.params import REPORT_DAY
 from shoppulse.sources import read_table
 
@@ -94,3 +94,15 @@ def province_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per creation day and current status, and how many of them were deleted."""
     return order_changes.status_by_day(change_log(spark, data_dir))
+
+
+def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose amount differs from that of their lines or payments."""
+    log = change_log(spark, data_dir)
+    return order_checks.differing_orders(orders.valid_orders(log), orders.decode_lines(log), order_checks.payments(log))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with share and lift."""
+    log = change_log(spark, data_dir)
+    return order_checks.products_together(orders.valid_orders(log), orders.decode_lines(log))

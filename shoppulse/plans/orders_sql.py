@@ -170,3 +170,34 @@ status AS (
 SELECT create_date, status AS order_status, count(*) AS orders, sum(total_amount)::DECIMAL(20,2) AS order_amount,
        count(*) FILTER (WHERE event_type = 'DELETE') AS deleted
 FROM orders JOIN status USING (id) JOIN last USING (id) GROUP BY create_date, status"""
+
+RECONCILED_ORDERS_SQL = "WITH " + ORDERS_CTE + "," + LINES_CTE + "," + _images_cte("payment_info", "payment") + """,
+paid AS (
+  SELECT json_extract_string(image, '$.order_id') AS order_id, json_extract_string(image, '$.total_amount') AS amount
+  FROM payment_won WHERE id <> ''
+), by_payment AS (
+  SELECT order_id, count(*) AS payments,
+         CASE WHEN bool_and(coalesce(regexp_full_match(amount, '-?[0-9]+(\\.[0-9]{1,2})?'), false))
+              THEN sum(TRY_CAST(amount AS DECIMAL(16,2))) END::DECIMAL(20,2) AS paid_amount
+  FROM paid WHERE order_id <> '' GROUP BY order_id
+), by_line AS (
+  SELECT order_id, sum(coalesce(order_price, 0) * coalesce(sku_num, 0))::DECIMAL(20,2) AS lines_amount
+  FROM lines WHERE order_id <> '' GROUP BY order_id
+), met AS (
+  SELECT order_id, total_amount AS order_amount, lines_amount, coalesce(payments, 0) AS payments, paid_amount
+  FROM (SELECT id AS order_id, total_amount FROM orders WHERE id <> '') FULL JOIN by_line USING (order_id) FULL JOIN by_payment USING (order_id)
+)
+SELECT * FROM (SELECT *, order_amount IS DISTINCT FROM lines_amount AS lines_differ,
+                      payments > 0 AND coalesce(paid_amount <> order_amount, true) AS payment_differs FROM met)
+WHERE lines_differ OR payment_differs"""
+
+PRODUCTS_TOGETHER_SQL = "WITH " + ORDERS_CTE + "," + LINES_CTE + """,
+baskets AS (SELECT DISTINCT order_id, sku_id FROM lines WHERE sku_id <> '' AND order_id IN (SELECT id FROM orders)),
+single AS (SELECT sku_id, count(*) AS n FROM baskets GROUP BY sku_id),
+pairs AS (
+  SELECT a.sku_id, b.sku_id AS other_sku_id, count(*) AS orders
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.sku_id <> b.sku_id GROUP BY ALL
+)
+SELECT p.*, s.n AS sku_orders, p.orders / s.n AS share,
+       p.orders / s.n / (o.n / (SELECT count(DISTINCT order_id) FROM baskets)) AS lift
+FROM pairs p JOIN single s USING (sku_id) JOIN single o ON o.sku_id = other_sku_id"""
