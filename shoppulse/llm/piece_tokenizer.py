@@ -12,12 +12,18 @@ segments are encoded together, and once per task for most of them.  The Viterbi
 pass also tells how much each segment's second-best path loses; the N best
 segmentations of a text differ only in the N - 1 segments that lose least, so
 only these are searched.
+
+Scores are log probabilities of the pieces.  A vocabulary made by merging pairs
+has only the ranks of its merges; ``fit_probabilities`` learns probabilities from
+the documents instead, so that common words stay whole.
 """
 
 from __future__ import annotations
 
+import copy
 import heapq
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,12 +34,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shoppulse.llm.common import mix
+from shoppulse.sources.intermediate import discard, stored
 
 SEGMENT = re.compile(rb"\n| *[^ \n]+| +")
 MARK = "▁"
 BYTE_PENALTY = 10.0
 CACHED_SEGMENTS = 200_000
 CHUNK_BYTES = 1 << 20
+COUNTED_SEGMENTS = 500_000
 FACTOR = 0x9E3779B97F4A7C15
 RESULT = ("doc_id long, ids array<int>, score double, "
           "alternatives array<struct<score:double,edits:array<struct<at:int,n:int,ids:array<int>>>>>")
@@ -197,6 +205,67 @@ def encode_segments(vocabulary: Vocabulary, segments: list[bytes]) -> tuple[np.n
     return np.concatenate(ids[::-1])[order].astype(np.int32), counts, score, second
 
 
+def segment_counts(docs: DataFrame) -> DataFrame:
+    """``segment, n``: how often each segment occurs in all texts."""
+    def table(counts):
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["segment", "n"])
+
+    def count(batches):
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                counts.update(SEGMENT.findall(b" " + text) if text else ())
+                if len(counts) >= COUNTED_SEGMENTS:
+                    yield table(counts)
+                    counts.clear()
+        yield table(counts)
+
+    parts = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "segment binary, n long")
+    return parts.groupBy("segment").agg(F.sum("n").alias("n"))
+
+
+def with_scores(vocabulary: Vocabulary, counts: np.ndarray) -> Vocabulary:
+    """The vocabulary with smoothed log probabilities; spelled bytes stay worse than any piece."""
+    scores = np.log((counts + 0.5) / (counts.sum() + 0.5 * len(counts)))
+    scores[vocabulary.byte_ids] = scores.min() - BYTE_PENALTY
+    vocabulary = copy.copy(vocabulary)
+    vocabulary.scores = scores
+    return vocabulary
+
+
+def fit_probabilities(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> Vocabulary:
+    """Learn the pieces' log probabilities from all texts by expectation maximisation over best paths.
+
+    At first all pieces are equally likely, so the shortest segmentations win.
+    Each round segments every distinct segment once and counts its pieces as
+    often as it occurs.  Only the counts, one per piece, reach the driver.
+    """
+    segments = stored(segment_counts(docs), "segments")
+    size = len(vocabulary.pieces)
+    vocabulary = with_scores(vocabulary, np.zeros(size))
+    for _ in range(rounds):
+        shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+        def count(batches, shared=shared):
+            total = np.zeros(size)
+            for batch in batches:
+                own, n = batch.column("segment").to_pylist(), batch.column("n").to_numpy()
+                ends = np.cumsum([len(x) for x in own])
+                bounds = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, CHUNK_BYTES)), len(own)))
+                for start, stop in zip(bounds, bounds[1:]):
+                    ids, counts, _, _ = encode_segments(shared.value, own[start:stop])
+                    total += np.bincount(ids, np.repeat(n[start:stop], counts), size)
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].astype(np.int64))], ["piece", "n"])
+
+        totals = np.zeros(size)
+        for r in segments.mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect():
+            totals[r["piece"]] = r["n"]
+        vocabulary = with_scores(vocabulary, totals)
+    discard(segments)
+    return vocabulary
+
+
 class Encoder:
     """Encodes texts with one vocabulary and remembers the segments it has seen."""
 

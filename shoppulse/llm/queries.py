@@ -15,7 +15,7 @@ from shoppulse.llm.language_model import score_report
 from shoppulse.llm.license_scan import scan_licenses
 from shoppulse.llm.near_duplicates import near_duplicate_report
 from shoppulse.llm.neighbour_graph import nearest_neighbours
-from shoppulse.llm.piece_tokenizer import decode_pieces, encode_pieces, load_vocabulary
+from shoppulse.llm.piece_tokenizer import decode_pieces, encode_pieces, fit_probabilities, load_vocabulary
 from shoppulse.llm.repeated_lines import line_report
 from shoppulse.llm.repeated_passages import passage_report
 from shoppulse.llm.vector_duplicates import vector_duplicates
@@ -73,8 +73,9 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
 
     ``model_file`` defaults to the vocabulary in the folder that TOKENIZER_DIR names.
     """
-    vocabulary = load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = encode_pieces(documents(spark, data_dir), vocabulary)
+    docs = documents(spark, data_dir)
+    vocabulary = fit_probabilities(docs, load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    encoded = encode_pieces(docs, vocabulary)
     decoded = decode_pieces(encoded, vocabulary)
     return decoded.withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256)).drop("decoded")
 

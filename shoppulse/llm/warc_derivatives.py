@@ -14,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -55,6 +56,40 @@ def parse_headers(head: bytes) -> dict[str, str]:
     return fields
 
 
+def header(fields: dict[str, str], name: str, otherwise: str = "") -> str:
+    """A field's value; names are the same in upper and lower case."""
+    return next((v for k, v in fields.items() if k.lower() == name.lower()), otherwise)
+
+
+def unchunked(body: bytes) -> bytes:
+    """The data of a chunked body, without the chunks' sizes; a body that isn't chunked stays as it is."""
+    parts, at = [], 0
+    while at < len(body):
+        end = body.find(b"\r\n", at)
+        size = body[at:end].split(b";")[0].strip() if end >= 0 else b""
+        if not re.fullmatch(rb"[0-9a-fA-F]+", size):
+            return b"".join(parts) if parts else body
+        length = int(size, 16)
+        if not length:
+            break
+        parts.append(body[end + 2:end + 2 + length])
+        at = end + 4 + length
+    return b"".join(parts)
+
+
+def unpacked(body: bytes, encoding: str) -> bytes:
+    """Undo gzip and deflate, also of a body that was cut off; others and damaged bodies stay as they are."""
+    for name in reversed([x.strip().lower() for x in encoding.split(",")]):
+        # Servers send deflate with and without the zlib header.
+        for bits in {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}.get(name, ()):
+            try:
+                body = zlib.decompressobj(bits).decompress(body)
+                break
+            except zlib.error:
+                continue
+    return body
+
+
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each record of a WARC file's content."""
     at = data.find(b"WARC/")
@@ -63,7 +98,7 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         if end < 0:
             return
         headers = parse_headers(data[at:end])
-        size = int(headers.get("Content-Length", "0"))
+        size = int(header(headers, "Content-Length", "0"))
         yield headers, data[end + 4:end + 4 + size]
         at = data.find(b"WARC/", end + 4 + size)
 
@@ -75,7 +110,7 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
             for content in batch.column("content").to_pylist():
                 content = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
                 for headers, block in parse_records(content):
-                    if headers.get("WARC-Type") == "response":
+                    if header(headers, "WARC-Type") == "response":
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([list(headers.items())], pa.map_(pa.string(), pa.string())), pa.array([block], pa.binary())],
                             ["headers", "block"])
@@ -93,7 +128,10 @@ def http_parts(block: bytes) -> tuple[str, dict[str, str], str]:
     """Status line, headers and decoded body of an HTTP response."""
     head, _, body = block.partition(b"\r\n\r\n")
     headers = parse_headers(head)
-    kind = next((v for k, v in headers.items() if k.lower() == "content-type"), "")
+    if "chunked" in header(headers, "Transfer-Encoding").lower():
+        body = unchunked(body)
+    body = unpacked(body, header(headers, "Content-Encoding"))
+    kind = header(headers, "Content-Type")
     charset = CHARSET.search(kind) or CHARSET.search(body[:1024].decode("latin-1"))
     try:
         text = body.decode(charset[1] if charset else "utf-8", "replace")
@@ -104,9 +142,9 @@ def http_parts(block: bytes) -> tuple[str, dict[str, str], str]:
 
 def derived_records(headers: dict[str, str], block: bytes) -> Iterator[tuple]:
     """The metadata and the conversion record of one response, as rows of ``RESULT``."""
-    source = headers.get("WARC-Record-ID") or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, digest(block))}>"
+    source = header(headers, "WARC-Record-ID") or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, digest(block))}>"
     status, fields, page = http_parts(block)
-    kept = {k: headers[k] for k in KEPT_HEADERS if headers.get(k)}
+    kept = {k: header(headers, k) for k in KEPT_HEADERS if header(headers, k)}
     kept.setdefault("WARC-Payload-Digest", digest(block.partition(b"\r\n\r\n")[2]))
     target = kept.get("WARC-Target-URI", "")
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source}')}>" for kind in ("metadata", "conversion")}

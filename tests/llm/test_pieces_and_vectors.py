@@ -7,8 +7,11 @@ import random
 
 import numpy as np
 import pytest
+import sentencepiece
+from pyspark.sql import functions as F
 
-from shoppulse.llm.piece_tokenizer import (Encoder, decode_pieces, edges_into, encode_pieces, load_vocabulary, n_best)
+from shoppulse.llm.piece_tokenizer import (Encoder, decode_pieces, edges_into, encode_pieces, fit_probabilities, load_vocabulary,
+                                             n_best)
 from shoppulse.llm.vector_duplicates import vector_duplicates
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "Hello  world\n é ▁x \U0001f600\x00", "   lead and trail   ", "z" * 3000,
@@ -64,6 +67,18 @@ def test_round_trip(spark, vocabulary):
     assert encode_pieces(docs.limit(0), vocabulary).count() == 0
 
 
+def test_learned_probabilities_keep_common_words_whole(spark, vocabulary):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet")
+    fitted = fit_probabilities(docs, vocabulary)
+    pieces = [fitted.pieces[i] for i in Encoder(fitted, 1).encode([b"The time of the people"])[0][0]]
+    assert pieces == [b" The", b" time", b" of", b" the", b" people"]
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    theirs = sum(len(model.encode(r.text or "")) for r in docs.select("text").collect())
+    ours = encode_pieces(docs, fitted, 1).agg(F.sum(F.size("ids"))).first()[0]
+    assert ours <= 1.02 * theirs
+    assert np.isfinite(fit_probabilities(docs.limit(0), vocabulary).scores).all()
+
+
 def test_decoding_odd_ids(spark, vocabulary):
     rows = spark.createDataFrame([(1, None), (2, []), (3, [1, 99_999, -4, None, 2])], "k int, ids array<int>")
     assert [r["decoded"] for r in decode_pieces(rows, vocabulary).collect()] == ["", "", ""]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter
 from zlib import crc32
 
@@ -228,3 +230,16 @@ def test_pipeline(spark, sf0001):
             assert docs.columns == columns
     assert sizes == sorted(sizes, reverse=True) and sizes[0] > sizes[-1] > 0.6 * sizes[0]
     assert corpus_pipeline.run(spark, sf0001).count() == sizes[-1]
+
+
+@pytest.mark.parametrize("pack,encoding", [(lambda x: x, ""), (gzip.compress, "gzip"), (zlib.compress, "deflate"),
+                                           (lambda x: zlib.compress(x)[2:-4], "deflate")])
+def test_archived_bodies_in_chunks_and_packed(spark, tmp_path, pack, encoding):
+    """A made-up page whose headers are in lower case and whose body was sent in two chunks."""
+    body = pack("<title>Tëst</title><p>one</p><p>two</p>".encode())
+    chunks = b"".join(b"%x;x=1\r\n%s\r\n" % (len(x), x) for x in (body[:9], body[9:])) + b"0\r\n\r\n"
+    block = f"HTTP/1.1 200 OK\r\ntransfer-encoding: chunked\r\ncontent-encoding: {encoding}\r\n\r\n".encode() + chunks
+    record = b"WARC/1.0\r\nwarc-type: response\r\nwarc-target-uri: http://a.example/\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    (tmp_path / "a.warc").write_bytes(record)
+    rows = {r["record_type"]: r for r in derive_records(read_responses(spark, str(tmp_path))).collect()}
+    assert rows["conversion"]["block"] == "Tëst\none\ntwo" and rows["metadata"]["target_uri"] == "http://a.example/"
