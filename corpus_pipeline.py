@@ -16,7 +16,7 @@ from shoppulse.llm.common import documents
 from shoppulse.llm.contamination import find_benchmark_items
 from shoppulse.llm.language_id import identify, train
 from shoppulse.llm.near_duplicates import near_duplicates
-from shoppulse.llm.piece_tokenizer import encode_pieces, load_vocabulary
+from shoppulse.llm.piece_tokenizer import encode_pieces, fit_probabilities, load_vocabulary
 from shoppulse.llm.repeated_lines import drop_repeated_lines
 from shoppulse.sources.intermediate import stored
 from shoppulse.sources.tables import read_table
@@ -49,7 +49,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids and the three best segmentations of each document."""
-    return encode_pieces(docs, load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encode_pieces(docs, fit_probabilities(docs, vocabulary))
 
 
 STAGES = [
