@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.plans import activity_sql, jobs, orders, orders_sql, reports_sql
 from shoppulse.session import fresh_job_dir
-from shoppulse.streaming.dashboard_jobs import DashboardJob
+from shoppulse.streaming.dashboard_jobs import DashboardJob, differences
 from shoppulse.streaming.mirror_jobs import OrderMirrorJob
 from shoppulse.streaming.range_jobs import DeviceSketchJob
 from shoppulse.streaming.sources import app_log_stream, change_log_stream
@@ -99,6 +100,29 @@ def test_late_launch_and_new_amount_correct_what_was_emitted(spark, tmp_path):
     assert seen == [{"18": (1, 1, 1, 10.0)}, {"16": (1, 1, 0, 0.0), "17": (0, 0, 1, 4.0), "18": (1, 0, 0, 0.0)}]
 
 
+class _State:
+    """Keeps what a call stores for the next one."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_call_takes_many_devices_or_orders():
+    # Invented devices and orders; the amounts have more digits than a float keeps.
+    def call(kind, state, rows):
+        chunks = (pd.DataFrame([r], columns=["key", "day", "entry_id", "row_no", "cents"]) for r in rows)
+        return {tuple(r) for out in differences((kind, 7), chunks, state) for r in out.itertuples(index=False)}
+
+    devices, placed, big = _State(), _State(), 9_007_199_254_740_993
+    assert call("device", devices, [("a", "18", 0, 0, 0), ("b", "18", 0, 0, 0), ("a", "19", 0, 0, 0), ("a", "18", 0, 0, 0)]) == {
+        ("18", 2, 2, 0, 0), ("19", 1, 0, 0, 0)}
+    assert call("device", devices, [("b", "17", 0, 0, 0), ("a", "19", 0, 0, 0)]) == {("17", 1, 1, 0, 0), ("18", 0, -1, 0, 0)}
+    assert call("order", placed, [("1", "18", 5, 1, big), ("1", "17", 5, 0, 1), ("2", "18", 6, 0, 2), ("3", None, 7, 0, 0)]) == {("18", 0, 0, 2, big + 2)}
+    assert call("order", placed, [("1", None, 8, 0, 0), ("2", "19", 4, 0, 9)]) == {("18", 0, 0, -1, -big)}
+
+
 def test_rolling_devices_within_five_percent(spark, sf001):
     folder, files = _split(sf001, "app_logs", "log_offset", 3)
     _release(folder, files)
