@@ -38,8 +38,10 @@ def publish_kafka(df: DataFrame, servers: str) -> None:
     df.select("topic", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
-def archive_by_day(lines: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Write ``line`` texts as JSON-lines files, one folder per ``log_date``.
+def archive_by_day(lines: DataFrame, path: str, batch_id: int | None = None, grouped: bool = False) -> None:
+    """Write ``line`` texts as compressed JSON-lines files, one folder per ``log_date``.
+
+    ``grouped`` lines come from files that each hold one day, so they are not shuffled again.
 
     Each stream batch, and each run without one, has its own folder within the
     day: writing a batch again replaces only that, and nothing else is rewritten.
@@ -47,8 +49,8 @@ def archive_by_day(lines: DataFrame, path: str, batch_id: int | None = None) ->
     parts = ["log_date", BATCH_COLUMN]
     run = time.time_ns() if batch_id is None else batch_id
     out = lines.select(F.col("line").alias("value"), "log_date", F.lit(run).cast("long").alias(BATCH_COLUMN))
-    (by_folder(out, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts).text(path))
+    ((out if grouped else by_folder(out, parts)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .option("compression", "gzip").partitionBy(*parts).text(path))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +69,8 @@ class CollectorJob:
         self.archive_path = f"{self.root}/archive"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        c = intake.classify(intake.with_log_time(batch.dropDuplicates(["log_offset"])))
+        # Copies are dropped after a shuffle by offset: before it, whole bodies would be sorted in vain.
+        c = intake.classify(intake.with_log_time(batch.repartition("log_offset").dropDuplicates(["log_offset"])))
         bad = F.col("kind") == intake.BAD_JSON
         # The cached frame holds the stamped text, or the raw body of a quarantined log.
         narrow = c.select(
@@ -77,15 +80,15 @@ class CollectorJob:
             F.when(~bad, intake.stamped_value(F.col("doc"), F.col("ts"))).alias("value")).persist()
         try:
             self.quarantine.write(narrow.where("bad").select("log_offset", "body", "log_date"), batch_id)
-            self.topics.write(narrow.where(~F.col("bad")).select("log_offset", "topic", "log_date", "value"),
-                              batch_id)
+            # A copy that arrives in a later batch has the same day; it was published then.
+            days = [r["log_date"] for r in narrow.select("log_date").distinct().collect()]
+            before = self.topics.read(batch_id, F.col("log_date").isin(days)).select(F.col("log_offset").alias("published"))
+            fresh = narrow.where(~F.col("bad")).join(before, F.col("log_offset").eqNullSafe(F.col("published")), "left_anti")
+            self.topics.write(fresh.select("log_offset", "topic", "log_date", "value"), batch_id)
         finally:
             narrow.unpersist()
         mine = self.topics.read(where=F.col(BATCH_COLUMN) == F.lit(batch_id))
-        # A copy that arrives in a later batch has the same day; it was archived then.
-        days = [r["log_date"] for r in mine.select("log_date").distinct().collect()]
-        before = self.topics.read(batch_id, F.col("log_date").isin(days)).select("log_offset")
-        archive_by_day(mine.join(before, "log_offset", "left_anti").select(F.col("value").alias("line"), "log_date"), self.archive_path, batch_id)
+        archive_by_day(mine.select(F.col("value").alias("line"), "log_date"), self.archive_path, batch_id, grouped=True)
         if self.kafka_servers:
             publish_kafka(mine, self.kafka_servers)
 
@@ -97,8 +100,7 @@ class CollectorJob:
 
     def table(self) -> DataFrame:
         """Published logs, each once: log_offset, topic, log_date, value."""
-        return (self.topics.resolve(["log_offset"], [BATCH_COLUMN], latest=False)
-                .select("log_offset", "topic", "log_date", "value"))
+        return self.topics.read().select("log_offset", "topic", "log_date", "value")
 
     def archive(self) -> DataFrame:
         return read_archive(self.spark, self.archive_path)

@@ -44,6 +44,15 @@ def test_copies_in_later_batches_are_archived_once(spark, sf0001):
     assert set(lines) == stamped and sum(lines.values()) == job.table().count()
 
 
+def test_copies_in_later_batches_are_published_once(spark, sf0001):
+    logs = spark.read.parquet(f"{sf0001}/app_logs.parquet")
+    job = CollectorJob(spark, fresh_job_dir(spark, "collector"))
+    for batch in (0, 1, 1):
+        job.process(logs.where(f"pmod(log_offset, 3) <> {batch}"), batch)
+    published = [r["log_offset"] for r in job.topics.read().select("log_offset").collect()]
+    assert len(published) == len(set(published)) == job.table().count() > 0
+
+
 def test_only_one_json_value_counts(spark):
     # Made-up bodies, some deliberately damaged.
     bodies = {'{"mid":"a"}': True, ' {"mid":"a"}\n': True, '{"mid":"a"} xyz': False, '{"mid":"a"}{"mid":"b"}': False,
