@@ -38,7 +38,10 @@ TOP = 2000
 NUMBERED = 1 << 18
 TILE_BITS = 10
 DENSE = 1 << 15  # pairs that make a tile of 2^20 cells worth a dense array
-BLOCK = 1 << 19  # numbers written or counted at once
+BLOCK = 1 << 19  # numbers counted at once
+# Numbers in a stored row.  Parquet and Arrow hold thousands of rows at once, whatever their size.
+ROW = 1 << 11
+ROWS = 1 << 8  # written at once
 HELD_WORDS = 1 << 18
 SALTS = 64
 
@@ -115,11 +118,21 @@ def _blocks(arrays, size: int = BLOCK):
 
 
 def _written(arrays):
-    for block in _blocks(arrays):
+    rows: list[tuple[bool, int, bytes]] = []
+
+    def emit():
+        small, size, ids = zip(*rows)
+        rows.clear()
+        return pa.RecordBatch.from_pydict({"small": small, "size": pa.array(size, pa.int32()), "ids": pa.array(ids, pa.binary())})
+
+    for block in _blocks(arrays, ROW):
         small = not len(block) or block.max() < 1 << 31
         data = block.astype(np.int32 if small else np.int64).tobytes()
-        yield pa.RecordBatch.from_pydict({"small": [small], "size": pa.array([len(data)], pa.int32()),
-                                          "ids": pa.array([pa.compress(data, "zstd", asbytes=True)], pa.binary())})
+        rows.append((bool(small), len(data), pa.compress(data, "zstd", asbytes=True)))
+        if len(rows) == ROWS:
+            yield emit()
+    if rows:
+        yield emit()
 
 
 def _read(batches):
@@ -129,7 +142,7 @@ def _read(batches):
             yield np.frombuffer(data, np.int32 if small.as_py() else np.int64).astype(np.int64)
 
 
-WRITTEN = "small boolean, size int, ids binary"  # compressed, as Arrow hands a task all its blocks at once
+WRITTEN = "small boolean, size int, ids binary"
 
 
 def write_in_numbers(texts: DataFrame, numbers: Numbers) -> DataFrame:

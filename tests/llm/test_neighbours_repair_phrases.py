@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shoppulse.llm.collocations import mine_collocations
+from shoppulse.llm.collocations import ROW, Numbers, mine_collocations, write_in_numbers
 from shoppulse.llm.conversation_repair import repair_conversations
 from shoppulse.llm.neighbour_graph import nearest_neighbours
 
@@ -140,3 +140,11 @@ def test_collocations(spark, numbered):
     got = sorted(tuple(r) for r in mine_collocations(docs, least=10, top=30, numbered=numbered).collect())
     assert got == direct_collocations(rows, 10, 30) and got
     assert mine_collocations(docs.where("false")).collect() == []
+
+
+def test_texts_in_numbers_have_small_rows(spark):
+    # Invented words, in one partition; Arrow and Parquet hold thousands of rows at once.
+    docs = spark.range(0, 3000, 1, 1).selectExpr("'aa' lang", "cast(repeat(concat('w', id, ' '), 50) as binary) text")
+    written = write_in_numbers(docs, Numbers(np.zeros(0, np.int64), False))
+    sizes = [r["size"] for r in written.select("size").collect()]
+    assert sum(sizes) == 3000 * 51 * 8 and max(sizes) <= 8 * (ROW + 51)
