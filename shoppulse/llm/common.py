@@ -84,7 +84,9 @@ def merged_sketch(rows: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], np
 
     parts = rows.mapInArrow(per_partition, "slice int, layers int, data binary")
     merged = parts.repartition("slice").mapInArrow(merge, "slice int, data binary")
-    return [(r["slice"], zlib.decompress(r["data"])) for r in merged.toLocalIterator()]
+    # Fetched by one job; a local iterator starts one for every partition.
+    numbers, data = merged.toArrow().columns
+    return [(number.as_py(), zlib.decompress(part.as_buffer())) for number, part in zip(numbers, data)]
 
 
 def assemble(slices: list[tuple[int, bytes]], total_bytes: int, slice_bytes: int) -> np.ndarray:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.sources.intermediate import stored
 
+#: Fewer edges aren't worth a task and a file of their own.
+EDGES_PER_FILE = 1 << 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of the undirected edges ``a, b``.
@@ -28,11 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .where("u <> v").distinct())
-        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(smallest, "u").select(F.explode(F.array(
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        smallest = F.min("v").over(Window.partitionBy("u"))
+        small = large.withColumn("m", smallest).select(F.explode(F.array(
             F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        edges = stored(small.select("e.*").where("u <> v").distinct(), "edges")
+        # A round adds no edges, so the last count tells how many files are enough.
+        edges = stored(small.select("e.*").where("u <> v").distinct().coalesce(-(-state[0] // EDGES_PER_FILE)), "edges")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component"))).distinct()

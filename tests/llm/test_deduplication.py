@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from shoppulse.operators.components import connected_components
-from shoppulse.llm.near_duplicates import near_duplicates
+from shoppulse.llm.near_duplicates import id_filter, near_duplicates
 from shoppulse.llm.repeated_lines import line_report
 from shoppulse.llm.repeated_passages import passage_report, run_hashes, window_fingerprints
 
@@ -160,6 +160,21 @@ def test_components(spark):
     assert got == {n: label[n] for n in linked}
 
 
+def test_jobs_of_a_filter_do_not_follow_the_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    tracker = spark.sparkContext.statusTracker()
+    seen = set(tracker.getJobIdsForGroup(None))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert id_filter(spark.range(1000).withColumnRenamed("id", "doc_id")).any()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert 0 < len(set(tracker.getJobIdsForGroup(None)) - seen) < 20
+
+
 @pytest.mark.parametrize("run", [line_report, passage_report, near_duplicates])
 def test_empty_tables_and_rows_without_id(spark, run):
     schema = "doc_id long, text string, text2 string"
