@@ -23,8 +23,9 @@ from __future__ import annotations
 import copy
 import heapq
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,9 @@ class Vocabulary:
         # Where the hashes that begin with each 20 bits start, and how many there are at most.
         bounds = np.searchsorted(self.hashes >> np.uint64(44), np.arange((1 << 20) + 1, dtype=np.uint64))
         self.first, self.maybe, self.most = bounds[:-1].astype(np.int32), np.diff(bounds) > 0, int(np.diff(bounds).max())
+        #: Whether a hash with these first 20 bits may belong to the beginning of a piece, or to a whole one.
+        self.begins = np.zeros(1 << 20, bool)
+        self.begins[prefix_hashes(list(self.ids)) >> np.uint64(44)] = True
 
 
 def piece_hash(data: np.ndarray) -> np.ndarray:
@@ -80,6 +84,15 @@ def piece_hash(data: np.ndarray) -> np.ndarray:
     return mix(total)[0]
 
 
+def prefix_hashes(pieces: list[bytes]) -> np.ndarray:
+    """``piece_hash`` of every distinct beginning of the pieces."""
+    prefixes = {p[:i] for p in pieces for i in range(1, len(p) + 1)}
+    sums = {b"": 0}
+    for prefix in sorted(prefixes, key=len):
+        sums[prefix] = (sums[prefix[:-1]] * FACTOR + prefix[-1] + 1) & 0xFFFFFFFFFFFFFFFF
+    return mix(np.array([sums[x] for x in prefixes], np.uint64))
+
+
 def load_vocabulary(path: str) -> Vocabulary:
     """Read pieces and scores of a SentencePiece model with byte pieces."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -162,6 +175,9 @@ def encode_segments(vocabulary: Vocabulary, segments: list[bytes]) -> tuple[np.n
         total = total * np.uint64(FACTOR) + (data[at + length - 1].astype(np.uint64) + np.uint64(1))
         hashes = mix(total)
         head = (hashes >> np.uint64(44)).astype(np.int64)
+        # Only places where a longer piece may still match are read on.
+        alive = np.flatnonzero(vocabulary.begins[head])
+        at, total, hashes, head = at[alive], total[alive], hashes[alive], head[alive]
         likely = np.flatnonzero(vocabulary.maybe[head])
         hashes, first = hashes[likely], vocabulary.first[head[likely]]
         for place in (np.minimum(first + i, len(vocabulary.hashes) - 1) for i in range(vocabulary.most)):
@@ -274,21 +290,26 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        # A segment that is looked up for the first time gets the next number.
+        self.known: defaultdict[bytes, int] = defaultdict()
+        self.known.default_factory = self.known.__len__
         self.ids, self.counts = np.empty(0, np.int32), np.empty(0, np.int64)
         self.scores, self.losses, self.others = np.empty(0), np.empty(0), {}
 
-    def learn(self, segments: list[bytes]) -> None:
-        new = [x for x in dict.fromkeys(segments) if x not in self.known]
-        if len(self.known) + len(new) > CACHED_SEGMENTS:
+    def learn(self, parts: list[list[bytes]]) -> list[np.ndarray]:
+        """The numbers of each text's segments, after encoding those that are new."""
+        codes = [np.fromiter(map(self.known.__getitem__, own), np.int64, len(own)) for own in parts]
+        before = len(self.counts)
+        if before and len(self.known) > max(before, CACHED_SEGMENTS):
             self.forget()
-            new = list(dict.fromkeys(segments))
+            return self.learn(parts)
+        new = list(islice(self.known, before, None))
         if new:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             ids, counts, scores, losses = encode_segments(self.vocabulary, new)
             self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
             self.scores, self.losses = np.concatenate([self.scores, scores]), np.concatenate([self.losses, losses])
             self.offsets = np.cumsum(self.counts) - self.counts
+        return codes
 
     def alternatives(self, segments: list[bytes], codes: np.ndarray, positions: np.ndarray, score: float) -> list[dict]:
         """The second to n-th best segmentations of a text, as edits of the best one."""
@@ -309,10 +330,8 @@ class Encoder:
 
     def encode(self, texts: list[bytes | None]) -> list[tuple[np.ndarray, float, list[dict]]]:
         parts = [SEGMENT.findall(b" " + x) if x else [] for x in texts]
-        self.learn([s for own in parts for s in own])
         out = []
-        for own in parts:
-            codes = np.fromiter(map(self.known.__getitem__, own), np.int64, len(own))
+        for own, codes in zip(parts, self.learn(parts)):
             counts = self.counts[codes]
             positions = np.cumsum(counts) - counts
             ids = self.ids[np.repeat(self.offsets[codes] - positions, counts) + np.arange(counts.sum())] if own else self.ids[:0]

@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from shoppulse.llm import piece_tokenizer
 from shoppulse.llm.piece_tokenizer import (Encoder, decode_pieces, edges_into, encode_pieces, fit_probabilities, load_vocabulary,
                                              n_best)
 from shoppulse.llm.vector_duplicates import vector_duplicates
@@ -60,6 +61,15 @@ def test_whole_texts_have_the_same_n_best(vocabulary):
             assert np.isclose(vocabulary.scores[changed].sum(), other["score"])
 
 
+def test_places_are_read_on_only_while_a_piece_may_match(vocabulary, monkeypatch):
+    hashed, mix = [], piece_tokenizer.mix
+    monkeypatch.setattr(piece_tokenizer, "mix", lambda x: hashed.append(len(x)) or mix(x))
+    word = bytes(random.Random(4).choices(b"qxzjkvw0123456789", k=20_000))
+    ids, counts, _, _ = piece_tokenizer.encode_segments(vocabulary, [word])
+    assert b"".join(vocabulary.pieces[i] for i in ids) == word and len(ids) == counts[0]
+    assert sum(hashed) < 5 * len(word)
+
+
 def test_round_trip(spark, vocabulary):
     docs = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, ids array<int>")
     rows = decode_pieces(encode_pieces(docs, vocabulary), vocabulary).collect()
