@@ -29,6 +29,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,9 @@ MARK = "▁"
 BYTE_PENALTY = 10.0
 CACHED_SEGMENTS = 200_000
 CHUNK_BYTES = 1 << 20
+GROUP_BYTES = 1 << 15
 COUNTED_SEGMENTS = 500_000
+DECODED_ROWS = 256
 FACTOR = 0x9E3779B97F4A7C15
 RESULT = ("doc_id long, ids array<int>, score double, "
           "alternatives array<struct<score:double,edits:array<struct<at:int,n:int,ids:array<int>>>>>")
@@ -155,70 +158,76 @@ def n_best(vocabulary: Vocabulary, data: bytes, n: int) -> list[tuple[float, lis
 
 
 def encode_segments(vocabulary: Vocabulary, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Best paths of many segments at once: all ids, ids per segment, scores, and the second-best paths' losses."""
-    sizes = np.array([len(x) for x in segments])
-    data = np.frombuffer(b"".join(segments), np.uint8)
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    # Node numbers leave one place between segments, for the position before the first byte.
-    owner = np.repeat(np.arange(len(segments)), sizes)
-    node = np.arange(len(data)) + owner
-    left = ends[owner] - np.arange(len(data))
-    spelled = np.flatnonzero(vocabulary.spelled[data])
-    froms, lengths, pieces = [node[spelled]], [np.ones(len(spelled), np.int64)], [vocabulary.byte_ids[data[spelled]]]
-    at, total = np.arange(len(data)), np.zeros(len(data), np.uint64)
-    for length in range(1, vocabulary.lengths[-1] + 1):
-        keep = left[at] >= length
-        at, total = at[keep], total[keep]
-        if not len(at):
-            break
-        total = total * np.uint64(FACTOR) + (data[at + length - 1].astype(np.uint64) + np.uint64(1))
+    """Best paths of many segments at once: all ids, ids per segment, scores, and the second-best paths' losses.
+
+    Segments of similar length go together, few enough to stay in the processor's cache.
+    """
+    sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+    score, second, counts = np.zeros(len(segments)), np.full(len(segments), np.inf), np.zeros(len(segments), np.int64)
+    order, start, steps = np.argsort(-sizes, kind="stable"), 0, []
+    while start < len(order):
+        group = order[start:start + max(1, GROUP_BYTES // int(sizes[order[start]]))]
+        start += len(group)
+        score[group], second[group], paths = _best_paths(vocabulary, [segments[i] for i in group], sizes[group])
+        for behind, (rows, ids) in enumerate(paths):
+            counts[group[rows]] += 1
+            steps.append((group[rows], ids, behind))
+    ends, flat = np.cumsum(counts), np.empty(counts.sum(), np.int32)
+    for owners, ids, behind in steps:
+        flat[ends[owners] - 1 - behind] = ids
+    return flat, counts, score, second
+
+
+def _best_paths(vocabulary: Vocabulary, segments: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Scores and losses of segments given longest first, and their pieces from the last to the first, as (segments, ids)."""
+    width = int(sizes[0])
+    longest = min(width, vocabulary.lengths[-1])
+    # The first bytes of all segments, then the second ones, and so on.
+    data = np.array(segments, f"S{width}").view(np.uint8).reshape(-1, width).T.ravel()
+    left = (sizes - np.arange(width)[:, None]).ravel()
+    # For each end, the pieces by their starts: the longest piece comes first.  -1 is no piece.
+    piece = np.full((len(data), longest), -1, np.int32)
+    scores = np.append(vocabulary.scores, -np.inf)
+    at = np.flatnonzero(left > 0)
+    spelled = at[vocabulary.spelled[data[at]]]
+    piece[spelled, -1] = vocabulary.byte_ids[data[spelled]]
+    total = np.zeros(len(at), np.uint64)
+    for length in range(1, longest + 1):
+        if length > 1:
+            keep = np.flatnonzero(left[at] >= length)
+            at, total = at[keep], total[keep]
+        total = total * np.uint64(FACTOR) + (data[at + (length - 1) * len(segments)] + np.uint64(1))
         hashes = mix(total)
         head = (hashes >> np.uint64(44)).astype(np.int64)
         # Only places where a longer piece may still match are read on.
         alive = np.flatnonzero(vocabulary.begins[head])
+        if not len(alive):
+            break
         at, total, hashes, head = at[alive], total[alive], hashes[alive], head[alive]
         likely = np.flatnonzero(vocabulary.maybe[head])
-        hashes, first = hashes[likely], vocabulary.first[head[likely]]
+        whole, first = hashes[likely], vocabulary.first[head[likely]]
         for place in (np.minimum(first + i, len(vocabulary.hashes) - 1) for i in range(vocabulary.most)):
-            right = np.flatnonzero(vocabulary.hashes[place] == hashes)
-            froms.append(node[at[likely[right]]])
-            lengths.append(np.full(len(right), length))
-            pieces.append(vocabulary.hash_ids[place[right]])
-    begin, length, piece = map(np.concatenate, (froms, lengths, pieces))
-    end = begin + length
-    first_node = starts + np.arange(len(segments))
-    depth = end - np.repeat(first_node, sizes + 1)[end]
-    order = np.argsort((depth * (len(data) + len(segments)) + end) * 64 + np.minimum(length, 63))
-    begin, end, piece, depth = begin[order], end[order], piece[order], depth[order]
-    gain = vocabulary.scores[piece]
-    forward = np.zeros(len(data) + len(segments))
-    back = np.zeros(len(forward), np.int64)
-    loss = np.full(len(forward), np.inf)
-    bounds = np.searchsorted(depth, np.arange(1, sizes.max() + 2))
-    for low, high in zip(bounds, bounds[1:]):
-        to, reach = end[low:high], forward[begin[low:high]] + gain[low:high]
-        group = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]]))
-        count = np.diff(np.append(group, len(to)))
-        best = np.maximum.reduceat(reach, group)
-        top = np.flatnonzero(reach == np.repeat(best, count))
-        back[to[top]] = low + top
-        forward[to[group]] = best
-        reach[back[to[group]] - low] = -np.inf
-        loss[to[group]] = best - np.maximum.reduceat(reach, group)
-    now = first_node + sizes
-    score, second = forward[now], np.full(len(segments), np.inf)
-    active, ids, owners = np.arange(len(segments)), [], []
-    while len(active):
-        here = now[active]
-        second[active] = np.minimum(second[active], loss[here])
-        ids.append(piece[back[here]])
-        owners.append(active)
-        now[active] = begin[back[here]]
-        active = active[now[active] > first_node[active]]
-    counts = np.bincount(np.concatenate(owners), minlength=len(segments))
-    order = np.argsort(np.concatenate(owners[::-1]), kind="stable")
-    return np.concatenate(ids[::-1])[order].astype(np.int32), counts, score, second
+            right = np.flatnonzero(vocabulary.hashes[place] == whole)
+            piece[at[likely[right]] + (length - 1) * len(segments), longest - length] = vocabulary.hash_ids[place[right]]
+    piece = piece.reshape(width, -1, longest)
+    forward, loss = np.zeros((len(segments), width + 1)), np.empty((len(segments), width + 1))
+    back = np.empty(loss.shape, np.int64)
+    rows = np.arange(len(segments))
+    for end, reached in enumerate(np.searchsorted(-sizes, -np.arange(1, width + 1), side="right"), 1):
+        low, own = max(0, end - longest), rows[:reached]
+        reach = forward[:reached, low:end] + scores[piece[end - 1, :reached, low - end:]]
+        top = reach.argmax(axis=1)
+        best = reach[own, top]
+        reach[own, top] = -np.inf
+        forward[:reached, end], back[:reached, end], loss[:reached, end] = best, low + top, best - reach.max(axis=1)
+    score, second, now, paths = forward[rows, sizes], np.full(len(segments), np.inf), sizes.copy(), []
+    while len(rows):
+        here = now[rows]
+        second[rows] = np.minimum(second[rows], loss[rows, here])
+        now[rows] = back[rows, here]
+        paths.append((rows, piece[here - 1, rows, longest - here + now[rows]]))
+        rows = rows[now[rows] > 0]
+    return score, second, paths
 
 
 def segment_counts(docs: DataFrame) -> DataFrame:
@@ -355,12 +364,12 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n: int = 3) -> DataFr
         edits = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct(
             [("at", pa.int32()), ("n", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
         for batch in batches:
-            ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
+            ids, texts = batch.column("doc_id"), batch.column("text")
             start = size = 0
-            for stop in range(1, len(texts) + 1):
-                size += len(texts[stop - 1] or b"")
+            for stop, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), 1):
+                size += length
                 if size >= CHUNK_BYTES or stop == len(texts):
-                    done = encoder.encode(texts[start:stop])
+                    done = encoder.encode(texts.slice(start, stop - start).to_pylist())
                     offsets = np.concatenate([[0], np.cumsum([len(x[0]) for x in done])]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [ids.slice(start, stop - start),
@@ -383,9 +392,9 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode(batches):
         pieces = np.array([*shared.value, b""], object)
-        for batch in batches:
-            texts, column = [], batch.column("ids")
-            for row in column:
+        for batch in (whole.slice(i, DECODED_ROWS) for whole in batches for i in range(0, whole.num_rows, DECODED_ROWS)):
+            texts = []
+            for row in batch.column("ids"):
                 ids = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.empty(0, np.int64)
                 ids = np.where((ids >= 0) & (ids < len(pieces) - 1), np.nan_to_num(ids, nan=-1), -1).astype(np.int64)
                 texts.append(b"".join(pieces[ids].tolist())[1:])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -70,6 +71,19 @@ def test_places_are_read_on_only_while_a_piece_may_match(vocabulary, monkeypatch
     assert sum(hashed) < 5 * len(word)
 
 
+def test_encoding_many_segments_takes_little_memory(vocabulary):
+    draw = random.Random(6)
+    segments = [b" " + bytes(draw.choices(b"etaoinshrdlu", k=draw.randint(3, 15))) for _ in range(50_000)]
+    tracemalloc.start()
+    try:
+        ids, counts, _, _ = piece_tokenizer.encode_segments(vocabulary, segments)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert b"".join(vocabulary.pieces[i] for i in ids) == b"".join(segments) and counts.sum() == len(ids)
+    assert peak < 60 * sum(map(len, segments))
+
+
 def test_round_trip(spark, vocabulary):
     docs = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, ids array<int>")
     rows = decode_pieces(encode_pieces(docs, vocabulary), vocabulary).collect()
