@@ -20,9 +20,11 @@ up to one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +47,8 @@ END = xxhash.xxh3_64_intdigest(b"\n")
 SHARED_WORDS = 1 << 19
 WINDOW = 16
 TOKENS_PER_TRAINER = 1 << 20
-TEXTS_AT_ONCE = 512
-TOKENS_PER_FLUSH = 2_000_000
+TEXTS_AT_ONCE = 256
+TEXT_BYTES_AT_ONCE = 1 << 23
 
 
 @dataclass
@@ -63,38 +65,52 @@ class WordClasses:
         return np.where(hashes == np.uint64(END), END_CLASS, own).astype(np.uint8)
 
 
-def tokens(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's lower-cased words and of the end token, and their classes by spelling."""
-    return word_tokens(split_words(text))
+@dataclass
+class Tokens:
+    """The tokens of some texts as numbers of their different words, the end token being 0.
+
+    ``hashes`` and ``spelling`` (the classes by spelling) have a row for each
+    different word, ``numbers`` one for each token, ``lengths`` one for each text.
+    """
+
+    hashes: np.ndarray
+    spelling: np.ndarray
+    numbers: np.ndarray
+    lengths: np.ndarray
 
 
-def word_tokens(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    starts = b"".join([w[:2].ljust(2) for w in words])
-    spelling = mix(np.frombuffer(starts, np.uint16).astype(np.uint64)) % np.uint64(SPELLING_CLASSES)
-    return (np.append(word_hashes(words), np.uint64(END)), np.append(spelling.astype(np.int64), END_CLASS))
+def read_tokens(texts: Iterable[bytes | None]) -> Iterator[Tokens]:
+    """Lower-cased words and an end token for each text, for some megabytes of text at a time."""
+    size, parts = 0, []
+    seen: defaultdict[bytes, int] = defaultdict(count(1).__next__)
+
+    def finished() -> Tokens:
+        starts = b"".join([w[:2].ljust(2) for w in seen])
+        spelling = mix(np.frombuffer(starts, np.uint16).astype(np.uint64)) % np.uint64(SPELLING_CLASSES)
+        return Tokens(np.append(np.uint64(END), word_hashes(seen)), np.append(END_CLASS, spelling.astype(np.int64)),
+                      np.concatenate(parts), np.array([len(x) for x in parts]))
+
+    for text in texts:
+        words = split_words(text)
+        own = np.zeros(len(words) + 1, np.int32)
+        own[:-1] = np.fromiter(map(seen.__getitem__, words), np.int32, len(words))
+        parts.append(own)
+        size += len(text or b"") + 1
+        if size >= TEXT_BYTES_AT_ONCE:
+            yield finished()
+            size, parts, seen = 0, [], defaultdict(count(1).__next__)
+    if parts:
+        yield finished()
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, class, n`` over all texts, the class being that by spelling."""
-    def count(batches):
-        parts, size = [], 0
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                parts.append(tokens(text))
-                size += len(parts[-1][0])
-                if size >= TOKENS_PER_FLUSH:
-                    yield summed(parts)
-                    parts, size = [], 0
-        if parts:
-            yield summed(parts)
-
-    def summed(parts):
-        hashes, spelling = (np.concatenate(x) for x in zip(*parts))
-        words, first, n = np.unique(hashes, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(spelling[first].astype(np.int32)), pa.array(n)],
-                                          ["word", "class", "n"])
-
-    parts = docs.select("text").mapInArrow(count, "word long, class int, n long")
+    def count_words(batches):
+        for t in read_tokens(text for batch in batches for text in batch.column("text").to_pylist()):
+            yield pa.RecordBatch.from_arrays([pa.array(t.hashes.view(np.int64)), pa.array(t.spelling.astype(np.int32)),
+                                              pa.array(np.bincount(t.numbers, minlength=len(t.hashes)))], ["word", "class", "n"])
+
+    parts = docs.select("text").mapInArrow(count_words, "word long, class int, n long")
     return parts.groupBy("word", "class").agg(F.sum("n").alias("n"))
 
 
@@ -109,36 +125,79 @@ def new_weights(class_shares: np.ndarray, seed: int = 11) -> dict[str, np.ndarra
             "bias": np.log(np.append(class_shares.reshape(GROUP, GROUP).sum(axis=1), class_shares) + 1e-7).astype(np.float32)}
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    x = np.tanh(x * 0.5)
-    x += 1
-    x *= 0.5
-    return x
+def gate_parts(w: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """What reading each class adds to both gates and to the fresh state, and the gates' weights, one block for each.
 
+    All that belongs to the gates is halved, as the logistic function is a tanh of half its argument.
+    """
+    given = np.ascontiguousarray(w["input"].reshape(-1, 3, STATE).transpose(1, 0, 2))
+    given[:2] *= 0.5
+    return given, w["gates"].reshape(STATE, 2, STATE).transpose(1, 0, 2) * w["gates"].dtype.type(0.5)
+
+
+def read_inputs(table: np.ndarray, last: np.ndarray) -> np.ndarray:
+    given = np.empty((3, *last.shape, STATE), table.dtype)
+    for part, own in zip(table, given):
+        np.take(part, last, axis=0, out=own, mode="clip")
+    return given
+
+
+def step(given: np.ndarray, gates: np.ndarray, memory: np.ndarray, state: np.ndarray,
+         parts: np.ndarray, recalled: np.ndarray, after: np.ndarray) -> None:
+    """One gated recurrent step: fill ``parts`` (reset, update, fresh), what is ``recalled`` of the state, and the state ``after`` it."""
+    both, fresh = parts[:2], parts[2]
+    np.matmul(state, gates, out=both)
+    both += given[:2]
+    np.tanh(both, out=both)
+    both *= 0.5
+    both += 0.5
+    np.multiply(parts[0], state, out=recalled)
+    np.matmul(recalled, memory, out=fresh)
+    fresh += given[2]
+    np.tanh(fresh, out=fresh)
+    np.subtract(fresh, state, out=after)
+    after *= parts[1]
+    after += state
+
+
+@dataclass
+class Choices:
+    """Both softmaxes of some states, ordered by the true class, so that each group is a run of rows."""
 
-def step(w: dict[str, np.ndarray], state: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One gated recurrent step after reading the classes ``last``."""
-    given = w["input"][last]
-    gates = sigmoid(given[:, :2 * STATE] + state @ w["gates"])
-    reset, update = gates[:, :STATE], gates[:, STATE:]
-    fresh = np.tanh(given[:, 2 * STATE:] + (reset * state) @ w["memory"])
-    return state + update * (fresh - state), reset, update, fresh
+    order: np.ndarray
+    states: np.ndarray
+    at: tuple[np.ndarray, np.ndarray]
+    runs: list[tuple[slice, slice]]
+    both: np.ndarray
+    whole: np.ndarray
+    logs: np.ndarray
 
 
-def choices(w: dict[str, np.ndarray], states: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def choices(w: dict[str, np.ndarray], states: np.ndarray, truth: np.ndarray) -> Choices:
     """Both softmaxes of each row before scaling, their sums, and the log probability of ``truth``.
 
-    The first softmax is over the groups, the second over the classes of the true group.
+    The first softmax is over the groups, the second over the classes of the true
+    group; no other group's classes are computed.
     """
-    scores = states @ w["output"]
-    scores += w["bias"]
-    rows, group = np.arange(len(truth)), truth // GROUP
-    both = np.stack([scores[:, :GROUP], scores.reshape(-1, GROUP + 1, GROUP)[rows, group + 1]], axis=1)
-    chosen = both[rows, 0, group] + both[rows, 1, truth % GROUP]
+    truth = truth.astype(np.uint8)
+    order = np.argsort(truth, kind="stable")
+    states, truth = states.take(order, axis=0), truth[order]
+    ends = np.searchsorted(truth, np.arange(0, CLASSES + 1, GROUP, np.uint8)).tolist()
+    runs = [(slice(a, b), slice(GROUP * (g + 1), GROUP * (g + 2))) for g, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+    both = np.empty((2, len(truth), GROUP), states.dtype)
+    np.matmul(states, w["output"][:, :GROUP], out=both[0])
+    both[0] += w["bias"][:GROUP]
+    for rows, columns in runs:
+        np.matmul(states[rows], w["output"][:, columns], out=both[1, rows])
+        both[1, rows] += w["bias"][columns]
+    flat = np.arange(0, len(truth) * GROUP, GROUP)
+    at = flat + truth // GROUP, flat + truth % GROUP
+    logs = both[0].ravel()[at[0]] + both[1].ravel()[at[1]]
     # States lie between -1 and 1, so the exponentials can't overflow.
     np.exp(both, out=both)
     whole = both @ np.ones(GROUP, both.dtype)
-    return both, whole, chosen - np.log(whole[:, 0] * whole[:, 1])
+    logs -= np.log(whole[0] * whole[1])
+    return Choices(order, states, at, runs, both, whole, logs)
 
 
 def window_gradients(w: dict[str, np.ndarray], state: np.ndarray, last: np.ndarray, truth: np.ndarray,
@@ -148,107 +207,180 @@ def window_gradients(w: dict[str, np.ndarray], state: np.ndarray, last: np.ndarr
     ``last`` and ``truth`` hold a row per step: the classes read and to be
     predicted.  ``real`` is 0 where a text has ended.
     """
-    states, parts = [state], []
-    for read in last:
-        now, *part = step(w, states[-1], read)
-        states.append(now)
-        parts.append(part)
-    after = np.stack(states[1:])
-    flat, true = after.reshape(-1, STATE), truth.ravel()
-    weight = (real / max(1.0, real.sum())).ravel()
-    both, whole, logs = choices(w, flat, true)
-    loss = -float((logs * weight).sum())
-    both *= (weight[:, None] / whole)[..., None]
-    rows, group = np.arange(len(true)), true // GROUP
-    both[rows, 0, group] -= weight
-    both[rows, 1, true % GROUP] -= weight
-    error = np.zeros((len(true), GROUP + CLASSES), both.dtype)
-    error[:, :GROUP] = both[:, 0]
-    error.reshape(-1, GROUP + 1, GROUP)[rows, group + 1] = both[:, 1]
-    grads = {k: np.zeros_like(v) for k, v in w.items()}
-    grads["output"] = flat.T @ error
-    grads["bias"] = np.ones(len(true), error.dtype) @ error
-    back = (error @ w["output"].T).reshape(after.shape)
-    carry, given = np.zeros_like(state), np.empty((*last.shape, 3 * STATE), state.dtype)
-    for t in range(len(last) - 1, -1, -1):
-        before, (reset, update, fresh) = states[t], parts[t]
-        carry = carry + back[t]
-        d_fresh = carry * update * (1 - fresh ** 2)
-        d_mixed = d_fresh @ w["memory"].T
-        d_gates = np.concatenate([d_mixed * before * reset * (1 - reset), carry * (fresh - before) * update * (1 - update)], axis=1)
-        given[t] = np.concatenate([d_gates, d_fresh], axis=1)
-        carry = carry * (1 - update) + d_mixed * reset + d_gates @ w["gates"].T
-    given, before = given.reshape(-1, 3 * STATE), np.stack(states[:-1]).reshape(-1, STATE)
-    grads["gates"] = before.T @ given[:, :2 * STATE]
-    grads["memory"] = (np.concatenate([part[0] for part in parts]) * before).T @ given[:, 2 * STATE:]
-    order = np.argsort(last.ravel(), kind="stable")
+    steps, kind = len(last), state.dtype
+    table, gates = gate_parts(w)
+    given = read_inputs(table, last)
+    states, parts = np.empty((steps + 1, *state.shape), kind), np.empty((steps, 3, *state.shape), kind)
+    recalled = np.empty((steps, *state.shape), kind)
+    states[0] = state
+    for t in range(steps):
+        step(given[:, t], gates, w["memory"], states[t], parts[t], recalled[t], states[t + 1])
+
+    weight = (real / max(1.0, real.sum())).ravel().astype(kind)
+    c = choices(w, states[1:].reshape(-1, STATE), truth.ravel())
+    weight = weight[c.order]
+    loss = -float(c.logs @ weight)
+    error = c.both
+    error *= (weight / c.whole)[..., None]
+    for part, at in zip(error, c.at):
+        part.reshape(-1)[at] -= weight
+    grads, ones = {k: np.zeros_like(v) for k, v in w.items()}, np.ones(len(weight), kind)
+    grads["output"][:, :GROUP], grads["bias"][:GROUP] = c.states.T @ error[0], ones @ error[0]
+    back_sorted = error[0] @ w["output"][:, :GROUP].T
+    for rows, columns in c.runs:
+        own = error[1, rows]
+        grads["output"][:, columns], grads["bias"][columns] = c.states[rows].T @ own, ones[rows] @ own
+        back_sorted[rows] += own @ w["output"][:, columns].T
+    places = np.empty_like(c.order)
+    places[c.order] = np.arange(len(places))
+    back = back_sorted.take(places, axis=0).reshape(steps, *state.shape)
+
+    # The inputs' places are taken by their gradients.
+    carry, changes = np.zeros_like(state), given
+    memory_back, gates_back = w["memory"].T.copy(), np.ascontiguousarray(2 * gates.transpose(0, 2, 1))
+    through, kept, rest = np.empty_like(parts[0, :2]), np.empty_like(state), np.empty_like(state)
+    for_gates = np.zeros_like(gates_back)
+    for t in range(steps - 1, -1, -1):
+        (reset, update, fresh), (d_reset, d_update, d_fresh) = parts[t], changes[:, t]
+        carry += back[t]
+        np.subtract(1, update, out=kept)
+        np.subtract(fresh, states[t], out=d_update)
+        np.multiply(carry, update, out=rest)
+        d_update *= rest
+        d_update *= kept
+        np.multiply(fresh, fresh, out=d_fresh)
+        np.subtract(1, d_fresh, out=d_fresh)
+        d_fresh *= rest
+        mixed = d_fresh @ memory_back
+        np.subtract(1, reset, out=d_reset)
+        d_reset *= recalled[t]
+        d_reset *= mixed
+        carry *= kept
+        mixed *= reset
+        carry += mixed
+        np.matmul(changes[:2, t], gates_back, out=through)
+        carry += through[0]
+        carry += through[1]
+        for_gates += np.matmul(states[t].T, changes[:2, t])
+        grads["memory"] += recalled[t].T @ d_fresh
+    grads["gates"] = for_gates.transpose(1, 0, 2).reshape(STATE, 2 * STATE)
+    changes = changes.reshape(3, -1, STATE)
+    # Sums over the places where each class was read, as products with a row of ones and zeros for each class of a group.
+    order = np.argsort(last.ravel().astype(np.uint8), kind="stable")
     read = last.ravel()[order]
-    first = np.flatnonzero(np.append(True, read[1:] != read[:-1]))
-    grads["input"][read[first]] = np.add.reduceat(given[order], first, axis=0)
+    chosen = np.zeros((len(read), GROUP), kind)
+    chosen.reshape(-1)[np.arange(0, chosen.size, GROUP) + read % GROUP] = 1
+    ends = np.searchsorted(read, np.arange(0, CLASSES + 2 * GROUP, GROUP)).tolist()
+    changes, by_class = changes.take(order, axis=1), np.zeros((3, CLASSES + GROUP, STATE), kind)
+    for g, (a, b) in enumerate(zip(ends, ends[1:])):
+        if a < b:
+            np.matmul(chosen[a:b].T, changes[:, a:b], out=by_class[:, g * GROUP:(g + 1) * GROUP])
+    grads["input"] = by_class[:, :CLASSES + 1].transpose(1, 0, 2).reshape(-1, 3 * STATE)
     return loss, grads, states[-1]
 
 
+def lanes(lengths: np.ndarray, count: int) -> list[list[int]]:
+    """Deal texts to at most ``count`` lanes of nearly equal length, the longest lane first; a lane keeps their order."""
+    heap = [(0, lane) for lane in range(min(count, len(lengths)))]
+    dealt: list[list[int]] = [[] for _ in heap]
+    for i in np.argsort(-lengths, kind="stable").tolist():
+        size, lane = heap[0]
+        dealt[lane].append(i)
+        heapq.heapreplace(heap, (size + int(lengths[i]), lane))
+    return [sorted(dealt[lane]) for _, lane in sorted(heap, reverse=True)]
+
+
 class Trainer:
     """Adam on the classes of whole texts, window by window."""
 
     def __init__(self, weights: dict[str, np.ndarray], rate: float):
-        self.weights, self.rate, self.steps = {k: v.copy() for k, v in weights.items()}, rate, 0
-        self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
-        self.square = {k: np.zeros_like(v) for k, v in weights.items()}
+        self.rate, self.steps = rate, 0
+        # One array holds all weights, and each of them is a view of its part.
+        self.flat = np.concatenate([v.ravel() for v in weights.values()])
+        cuts = np.cumsum([v.size for v in weights.values()])[:-1]
+        self.weights = {k: part.reshape(v.shape) for (k, v), part in zip(weights.items(), np.split(self.flat, cuts))}
+        self.mean, self.square = np.zeros_like(self.flat), np.zeros_like(self.flat)
 
     def learn(self, texts: Iterator[np.ndarray], at_once: int) -> int:
         """Read all texts to their ends, ``at_once`` side by side, and return the number of tokens.
 
-        Where a text has ended, the next one takes its place.  When none are left,
-        steps shrink with the number of tokens, so that the last long texts don't
-        outweigh the others.
+        Texts follow each other in lanes of nearly equal length, so that long texts
+        aren't left over at the end.  Where lanes have ended, steps shrink with the
+        number of tokens, so that the last texts don't outweigh the others.
         """
-        own, places, state, seen, most = [], np.empty(0, np.int64), np.empty((0, STATE), np.float32), 0, 0
-        while True:
-            kept = np.array([i for i, text in enumerate(own) if places[i] < len(text)], np.int64)
-            fresh = list(islice(texts, at_once - len(kept)))
-            own = [own[i] for i in kept] + fresh
-            if not own:
-                return seen
-            places = np.append(places[kept], np.zeros(len(fresh), np.int64))
-            state = np.concatenate([state[kept], np.zeros((len(fresh), STATE), np.float32)])
-            truth, real = np.zeros((WINDOW, len(own)), np.int64), np.zeros((WINDOW, len(own)), np.float32)
-            for i, (text, at) in enumerate(zip(own, places)):
-                part = text[at:at + WINDOW]
-                truth[:len(part), i], real[:len(part), i] = part, 1
-            before = np.array([text[at - 1] if at else CLASSES for text, at in zip(own, places)], np.int64)
-            _, grads, state = window_gradients(self.weights, state, np.concatenate([before[None], truth[:-1]]), truth, real)
-            size = int(real.sum())
-            seen, most, places = seen + size, max(most, size), places + WINDOW
+        texts = [text for text in texts if len(text)]
+        if not texts:
+            return 0
+        windows = np.array([-(-len(text) // WINDOW) for text in texts])
+        dealt = lanes(windows, at_once)
+        order = np.concatenate(dealt)
+        # A row for each window: its classes, how many there are, and the class before it.
+        starts = np.cumsum(windows[order]) - windows[order]
+        rows = np.zeros((windows.sum(), WINDOW), np.uint8)
+        sizes, before = np.full(len(rows), WINDOW), np.empty(len(rows), np.int64)
+        for i, at in zip(order, starts):
+            rows.reshape(-1)[at * WINDOW:at * WINDOW + len(texts[i])] = texts[i]
+            sizes[at + windows[i] - 1] -= windows[i] * WINDOW - len(texts[i])
+        before[1:] = rows[:-1, -1]
+        before[starts] = CLASSES
+        lengths = np.array([windows[lane].sum() for lane in dealt])
+        places = np.cumsum(lengths) - lengths
+        state, most = np.zeros((len(dealt), STATE), self.flat.dtype), 0
+        for number in range(lengths[0]):
+            now = places[:np.searchsorted(-lengths, -number)] + number
+            state = state[:len(now)]
+            state[before[now] == CLASSES] = 0
+            truth = rows[now].T.astype(np.int64)
+            real = (np.arange(WINDOW)[:, None] < sizes[now]).astype(self.flat.dtype)
+            _, grads, state = window_gradients(self.weights, state, np.concatenate([before[now][None], truth[:-1]]), truth, real)
+            size = int(sizes[now].sum())
+            most = max(most, size)
             self.update(grads, self.rate * size / most)
+        return int(sizes.sum())
 
     def update(self, grads: dict[str, np.ndarray], rate: float) -> None:
         self.steps += 1
-        for k, g in grads.items():
-            g = np.clip(g, -1, 1)
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.01 * (g * g - self.square[k])
-            self.weights[k] -= rate * (self.mean[k] / (1 - 0.9 ** self.steps)) / (
-                np.sqrt(self.square[k] / (1 - 0.99 ** self.steps)) + 1e-8)
+        g = np.concatenate([grads[k].ravel() for k in self.weights])
+        np.clip(g, -1, 1, out=g)
+        self.mean += 0.1 * (g - self.mean)
+        self.square += 0.01 * (g * g - self.square)
+        self.flat -= rate * (self.mean / (1 - 0.9 ** self.steps)) / (np.sqrt(self.square / (1 - 0.99 ** self.steps)) + 1e-8)
 
 
 def class_log_likelihoods(w: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
     """Natural log probability of each text's classes; the state runs through the whole text."""
-    out = np.empty(len(texts))
-    # Texts of similar length go together, few enough to stay in the processor's cache.
-    order = np.argsort([-len(x) for x in texts], kind="stable")
-    for first in range(0, len(order), TEXTS_AT_ONCE):
-        group = order[first:first + TEXTS_AT_ONCE]
-        lengths = np.array([len(texts[i]) for i in group])
-        flat = np.concatenate([texts[i] for i in group]).astype(np.int64)
-        starts, total = np.cumsum(lengths) - lengths, np.zeros(len(group))
-        state, last = np.zeros((len(group), STATE), np.float32), np.full(len(group), CLASSES)
-        for t in range(lengths[0]):
-            active = np.searchsorted(-lengths, -t, side="left")
-            state = step(w, state[:active], last[:active])[0]
-            last = flat[starts[:active] + t]
-            total[:active] += choices(w, state, last)[2]
-        out[group] = total
+    out = np.zeros(len(texts))
+    sizes = np.array([len(text) for text in texts])
+    dealt = lanes(sizes, TEXTS_AT_ONCE)
+    if not dealt:
+        return out
+    order = np.concatenate(dealt)
+    flat, owner = np.concatenate([texts[i] for i in order]), np.repeat(order, sizes[order])
+    last = np.append(np.uint8(CLASSES), flat[:-1])
+    starts = np.cumsum(sizes[order]) - sizes[order]
+    last[starts[sizes[order] > 0]] = CLASSES
+    lengths = np.array([sizes[lane].sum() for lane in dealt])
+    places = np.cumsum(lengths) - lengths
+    table, gates = gate_parts(w)
+    state = np.zeros((len(dealt), STATE), np.float32)
+    for first in range(0, lengths[0], WINDOW):
+        # Lanes that end within the window go on with its last class, which counts for nothing.
+        active = np.searchsorted(-lengths, -first)
+        steps = np.arange(first, min(first + WINDOW, lengths[0]))[:, None]
+        now = places[:active] + np.minimum(steps, lengths[:active] - 1)
+        read, real = last[now], steps < lengths[:active]
+        given, fresh_start = read_inputs(table, read), read == CLASSES
+        states = np.empty((len(steps) + 1, active, STATE), np.float32)
+        parts, recalled = np.empty((3, active, STATE), np.float32), np.empty((active, STATE), np.float32)
+        states[0] = state[:active]
+        for t in range(len(steps)):
+            before = states[t]
+            if fresh_start[t].any():
+                before = np.where(fresh_start[t][:, None], np.float32(0), before)
+            step(given[:, t], gates, w["memory"], before, parts, recalled, states[t + 1])
+        state = states[-1]
+        c = choices(w, states[1:].reshape(-1, STATE), flat[now].ravel())
+        out += np.bincount(owner[now].ravel()[c.order], c.logs * real.ravel()[c.order], len(texts))
     return out
 
 
@@ -257,8 +389,11 @@ def train_network(docs: DataFrame, classes: WordClasses, shares: np.ndarray, rou
     """Average the weights that parallel trainers reach on whole texts, ``rounds`` times."""
     def read(batches):
         for batch in batches:
-            rows = [classes.of(*tokens(text)).tobytes() for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["classes"])
+            for t in read_tokens(batch.column("text").to_pylist()):
+                own = classes.of(t.hashes, t.spelling)[t.numbers]
+                offsets = pa.array(np.append(0, np.cumsum(t.lengths)).astype(np.int32))
+                rows = pa.Array.from_buffers(pa.binary(), len(t.lengths), [None, offsets.buffers()[1], pa.py_buffer(own)])
+                yield pa.RecordBatch.from_arrays([rows], ["classes"])
 
     examples = stored(docs.select("text").mapInArrow(read, "classes binary"), "classes")
     total = examples.agg(F.sum(F.length("classes"))).first()[0] or 0
@@ -344,25 +479,28 @@ def score_documents(docs: DataFrame, learning: DataFrame) -> DataFrame:
     def score(batches):
         known, known_n, classes, weights, discounts, log_unseen, log_whole = shared.value
         for batch in batches:
-            read, sums, rare = [], [], []
-            for text in batch.column("text").to_pylist():
-                hashes, spelling = tokens(text)
-                own = classes.of(hashes, spelling)
-                read.append(own)
-                at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-                hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-                count = known_n[at[hit]] if len(known) else np.empty(0)
-                inside = np.log10(np.maximum(count - discounts[own[hit]], 1e-9)).sum() - log_whole[own].sum()
-                sums.append((len(hashes), int(hit.sum()), float(np.log10(count + 0.5).sum()), float(inside)))
-                rare.append((hashes[~hit].view(np.int64), own[~hit].astype(np.int32)))
-            if not read:
+            parts = []
+            for t in read_tokens(batch.column("text").to_pylist()):
+                # All that a word adds is found once for all its tokens.
+                own = classes.of(t.hashes, t.spelling)
+                at = np.minimum(np.searchsorted(known, t.hashes), max(0, len(known) - 1))
+                hit = known[at] == t.hashes if len(known) else np.zeros(len(at), bool)
+                times = np.where(hit, known_n[at], 0.5) if len(known) else np.full(len(at), 0.5)
+                base = np.where(hit, np.log10(times + 0.5), 0)
+                inside = np.where(hit, np.log10(np.maximum(times - discounts[own], 1e-9)), 0) - log_whole[own]
+                starts = np.cumsum(t.lengths) - t.lengths
+                read, rare = own[t.numbers], t.numbers[~hit[t.numbers]]
+                n_known = np.add.reduceat(hit[t.numbers].astype(np.int64), starts)
+                network = class_log_likelihoods(weights, np.split(read, starts[1:])) / np.log(10)
+                parts.append((t.lengths, n_known, np.add.reduceat(base[t.numbers], starts),
+                              np.add.reduceat(inside[t.numbers], starts) + network, t.hashes[rare].view(np.int64), own[rare].astype(np.int32)))
+            if not parts:
                 continue
-            network = class_log_likelihoods(weights, read) / np.log(10)
-            n_tokens, n_known, base, inside = map(np.array, zip(*sums))
-            offsets = pa.array(np.concatenate([[0], np.cumsum([len(x[0]) for x in rare])]).astype(np.int32))
+            n_tokens, n_known, base, own, *rare = map(np.concatenate, zip(*parts))
+            offsets = pa.array(np.append(0, np.cumsum(n_tokens - n_known)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(n_tokens), pa.array(n_known), pa.array(base), pa.array(inside + network),
-                 *[pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in zip(*rare)]],
+                [batch.column("row"), batch.column("doc_id"), *map(pa.array, (n_tokens, n_known, base, own)),
+                 *[pa.ListArray.from_arrays(offsets, pa.array(x)) for x in rare]],
                 ["row", "doc_id", "n_tokens", "n_known", "base", "own", "rare", "rare_class"])
 
     first = stored(docs.select("row", "doc_id", "text").mapInArrow(

@@ -109,6 +109,15 @@ def test_context_beats_constant_class_shares():
     assert class_log_likelihoods(trainer.weights, held_out).sum() > 0.8 * constant
 
 
+def test_long_texts_are_read_beside_short_ones():
+    """A long text that comes last doesn't add a step for each of its windows."""
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, CLASSES, n).astype(np.uint8) for n in [160] * 60 + [3200]]
+    trainer = Trainer(new_weights(np.full(CLASSES, 1 / CLASSES)), 0.01)
+    assert trainer.learn(iter(texts), 4) == sum(map(len, texts))
+    assert trainer.steps == 200  # 16 tokens of each of 4 texts at a time: the 3,200 tokens of the long one are the longest way
+
+
 def test_probabilities_of_all_classes_add_up():
     rng = np.random.default_rng(9)
     weights = {k: v + rng.normal(size=v.shape).astype(np.float32) for k, v in new_weights(np.full(CLASSES, 1 / CLASSES)).items()}
